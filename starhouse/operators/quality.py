@@ -83,25 +83,26 @@ def reconcile_fact(staged: DataFrame, fact: DataFrame) -> DataFrame:
         .where(F.col("fact_rows") != 1)
 
 
-# Validation rules of staged order lines: (reason, condition that fails the row).
-QUARANTINE_RULES = (
-    ("null_customer", F.col("customer_id").isNull()),
-    ("null_product", F.col("product_card_id").isNull()),
-    ("bad_order_date", F.col("order_date_dateorders").isNull()),
-    ("bad_quantity", F.col("order_item_quantity").isNull() | (F.col("order_item_quantity") < 1)),
-    ("ship_before_order", F.col("shipping_date_dateorders") < F.col("order_date_dateorders")),
-)
-
-
-def failed_rules(staged: DataFrame) -> F.Column:
+def quarantine_rules() -> list[tuple[str, F.Column]]:
+    """Validation rules of typed staged lines: (reason, condition that fails the row)."""
+    return [
+        ("null_customer", F.col("customer_id").isNull()),
+        ("null_product", F.col("product_card_id").isNull()),
+        ("bad_order_date", F.col("order_date_dateorders").isNull()),
+        ("bad_quantity", F.col("order_item_quantity").isNull() | (F.col("order_item_quantity") < 1)),
+        ("ship_before_order", F.col("shipping_date_dateorders") < F.col("order_date_dateorders")),
+    ]
+
+
+def failed_rules() -> F.Column:
     """Array of the rule names a typed staged row fails (empty when it passes)."""
-    return F.filter(F.array(*[F.when(cond, F.lit(reason)) for reason, cond in QUARANTINE_RULES]),
+    return F.filter(F.array(*[F.when(cond, F.lit(reason)) for reason, cond in quarantine_rules()]),
                     lambda x: x.isNotNull())
 
 
 def quarantine(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split typed staged rows into (passing rows unchanged, one row per failed rule)."""
-    flagged = staged.withColumn("_failed", failed_rules(staged))
+    flagged = staged.withColumn("_failed", failed_rules())
     passing = flagged.where(F.size("_failed") == 0).drop("_failed")
     rejected = flagged.select("order_item_id", "extracted_at", F.explode("_failed").alias("reason"))
     return passing, rejected

@@ -194,7 +194,10 @@ def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
 def point_in_time_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order line bound to every customer version valid on its order date."""
     star = Star(spark, base_dir)
-    lines = facts.bindable_lines(star.staged).select("order_item_id", "customer_id", "_order_day")
+    lines = (latest_deliveries(star.staged)
+             .where(F.col("customer_id").isNotNull() & F.col("order_date_dateorders").isNotNull())
+             .select("order_item_id", "customer_id",
+                     F.to_date("order_date_dateorders").alias("_order_day")))
     bound = pit_join(lines, star.customers, "customer_id", "customer_id", "_order_day")
     return bound.select("r.order_item_id", "v.customer_sk", F.col("r._order_day").alias("order_date"))
 
