@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from starhouse.operators import dimensions as dims
 from starhouse.operators import history
+from starhouse.sources import extracts
 from starhouse.sources.layers import Layers
 from starhouse.sources.staging import stage_history
 
@@ -30,3 +31,102 @@ def seed(staged: DataFrame, spec: history.VersionSpec) -> DataFrame:
 def replayed_history(staged: DataFrame, spec: history.VersionSpec) -> DataFrame:
     """Seed from the first batch, then apply every later batch in one set-based pass."""
     return history.replay(seed(staged, spec), staged, spec)
+
+
+def publish_deliveries(layers: Layers, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse raw deliveries and publish staging.stg_deliveries and staging.quarantined_deliveries."""
+    layers.ensure_layers()
+    staged, quarantined = extracts.parse_deliveries(deliveries)
+    bad = layers.publish(quarantined, "staging", "quarantined_deliveries")
+    good = layers.publish(staged, "staging", "stg_deliveries")
+    return good, bad
+
+
+def clustered_fact(layers: Layers, fact: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Store the fact partitioned by order year, bucketed by customer_sk, sorted by date_id.
+
+    A filter on order_year reads only that year's folder; joins and lookups
+    by customer_sk on the bucketed table need no shuffle of the fact.
+    """
+    from pyspark.sql import functions as F
+    n = buckets or int(layers.spark.conf.get("spark.sql.shuffle.partitions"))
+    with_year = fact.withColumn("order_year", (F.col("date_id") / 10000).cast("int"))
+    return layers.publish_bucketed(with_year, "warehouse", "fact_orders_clustered", ["order_year"],
+                                   "customer_sk", n, ["date_id"])
+
+
+MART_NAMES = ("mart_delivery_performance", "mart_product_profitability", "mart_monthly_revenue")
+
+
+def build_marts(fact: DataFrame, dates: DataFrame, geography: DataFrame, shipping: DataFrame,
+                products: DataFrame) -> dict[str, DataFrame]:
+    """The three marts over one fact table and its dimensions."""
+    from starhouse.operators import marts
+    return {
+        "mart_delivery_performance": marts.mart_delivery_performance(fact, geography, shipping),
+        "mart_product_profitability": marts.mart_product_profitability(fact, products),
+        "mart_monthly_revenue": marts.mart_monthly_revenue(fact, dates, geography),
+    }
+
+
+def publish_marts(layers: Layers, built: dict[str, DataFrame]) -> DataFrame:
+    """Replace each mart in full; returns (mart_name, rows).
+
+    Each mart is written to a new version before its name moves, so a failed
+    rebuild of one mart leaves it and the others readable as they were.
+    """
+    from starhouse.operators.quality import row_counts
+    stored = {name: layers.publish(df, "marts", name) for name, df in built.items()}
+    return row_counts(stored).withColumnRenamed("table_name", "mart_name")
+
+
+def assert_empty(df: DataFrame, what: str) -> None:
+    """Fail the build when a check returns violating rows."""
+    bad = df.limit(5).collect()
+    if bad:
+        raise RuntimeError(f"{what} failed: {bad}")
+
+
+def build_warehouse(layers: Layers, order_lines: DataFrame) -> DataFrame:
+    """Full rebuild from the history export; returns the row count of every written table.
+
+    Order: staging; date, geography and shipping dimensions; customer and
+    product histories seeded from the first batch and replayed over every
+    later batch; the fact table; key, reference and history checks; the three
+    marts. Each layer is written as a named table before the next step reads
+    it by name, and a second run replaces every table.
+    """
+    from starhouse.operators import fact as facts
+    from starhouse.operators import quality
+    from starhouse.operators.joins import sized_broadcast
+
+    stg = publish_staging(layers, order_lines)
+    published = {"stg_orders": stg}
+    for name, builder in (("dim_date", dims.dim_date), ("dim_geography", dims.dim_geography),
+                          ("dim_shipping", dims.dim_shipping)):
+        published[name] = layers.publish(builder(stg), "warehouse", name)
+    published["dim_customer"] = layers.publish(replayed_history(stg, history.CUSTOMER),
+                                               "warehouse", "dim_customer")
+    published["dim_product"] = layers.publish(replayed_history(stg, history.PRODUCT),
+                                              "warehouse", "dim_product")
+    customers, products = published["dim_customer"], published["dim_product"]
+    geography, shipping = published["dim_geography"], published["dim_shipping"]
+    fact = facts.fact_orders(stg, customers, products, sized_broadcast(geography),
+                             sized_broadcast(shipping), customer_rows=customers.count(),
+                             product_rows=products.count())
+    published["fact_orders"] = fact = layers.publish(fact, "warehouse", "fact_orders")
+
+    assert_empty(quality.check_primary_key(fact, "order_item_id"), "fact key check")
+    assert_empty(quality.check_foreign_key(fact, [
+        ("date", "date_id", published["dim_date"], "date_id"),
+        ("geography", "geography_id", geography, "geography_id"),
+        ("shipping", "shipping_id", shipping, "shipping_id"),
+        ("customer", "customer_sk", customers, "customer_sk"),
+        ("product", "product_sk", products, "product_sk")]), "fact reference check")
+    assert_empty(history.check_history(customers, "customer_id", "customer_sk"), "customer history check")
+    assert_empty(history.check_history(products, "product_id", "product_sk"), "product history check")
+
+    built = build_marts(fact, published["dim_date"], geography, shipping, products)
+    for name, df in built.items():
+        published[name] = layers.publish(df, "marts", name)
+    return quality.row_counts(published)

@@ -18,7 +18,7 @@ from starhouse.operators import fact as facts
 from starhouse.operators.joins import point_in_time_join as pit_join
 from starhouse.operators.keys import new_keys
 from starhouse.plans.star import Star
-from starhouse.sources import tables
+from starhouse.sources import extracts, tables
 from starhouse.sources.layers import Layers
 from starhouse.sources.staging import (dedupe_deliveries as dedupe, drop_columns as drop,
                                        latest_deliveries, parsed_timestamps, stage_history)
@@ -63,6 +63,18 @@ def write_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return layers.publish(stage_history(tables.order_lines(spark, base_dir)), "staging", "stg_orders")
 
 
+def normalize_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw header title of the deliveries with its normalized column name."""
+    return extracts.header_titles(tables.order_extracts(spark, base_dir))
+
+
+def ingest_extract_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse the raw CSV deliveries into staging.stg_deliveries; bad lines to quarantine."""
+    from starhouse.plans.build import publish_deliveries
+    staged, _ = publish_deliveries(Layers(spark), tables.order_extracts(spark, base_dir))
+    return staged.select(*extracts.STAGED_COLUMNS)
+
+
 # --- dimensions ----------------------------------------------------------------
 
 def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -411,3 +423,48 @@ def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     passing, rejected = quality.quarantine(Star(spark, base_dir).staged)
     layers = Layers(spark)
     return layers.publish(rejected, "staging", "quarantined_lines")
+
+
+# --- warehouse jobs ----------------------------------------------------------------
+
+def _job_name(kind: str, base_dir: str) -> str:
+    """Load-log name of a job over one input folder, so separate inputs keep separate progress."""
+    import hashlib
+    return f"{kind}_{hashlib.sha1(base_dir.encode()).hexdigest()[:10]}"
+
+
+def build_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full rebuild from the history export; the row count of every written table."""
+    from starhouse.plans.build import build_warehouse as build
+    return build(Layers(spark), tables.order_lines(spark, base_dir))
+
+
+def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recompute and replace the three marts; one row per mart with its row count."""
+    from starhouse.plans.build import build_marts, publish_marts
+    star = Star(spark, base_dir)
+    built = build_marts(star.fact(), star.dates, star.geography, star.shipping, star.products)
+    return publish_marts(Layers(spark), built)
+
+
+def write_clustered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact table stored partitioned by order year, bucketed by customer and sorted by date."""
+    from starhouse.operators.fact import FACT_COLUMNS
+    from starhouse.plans.build import clustered_fact
+    stored = clustered_fact(Layers(spark), Star(spark, base_dir).fact())
+    return stored.select(*FACT_COLUMNS)
+
+
+def apply_weekly_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incremental load of the earliest raw delivery; its fact lines."""
+    from starhouse.plans.incremental import apply_weekly_delivery as apply
+    return apply(Layers(spark), tables.order_extracts(spark, base_dir),
+                 tables.customer_versions(spark, base_dir), tables.product_versions(spark, base_dir),
+                 job=_job_name("weekly_delivery", base_dir))
+
+
+def apply_all_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer dimension after applying every raw delivery in arrival order."""
+    from starhouse.plans.incremental import apply_all_deliveries as apply
+    return apply(Layers(spark), tables.order_extracts(spark, base_dir),
+                 tables.customer_versions(spark, base_dir), job=_job_name("all_deliveries", base_dir))

@@ -28,6 +28,7 @@ class Layers:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+        self.paths: dict[str, str] = {}
 
     def ensure_layers(self) -> None:
         """Create the three layers (catalog databases) if absent."""
@@ -48,9 +49,24 @@ class Layers:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
+        return self.point(layer, name, path)
+
+    def point(self, layer: str, name: str, path: str) -> DataFrame:
+        """Point ``layer.name`` at an existing Parquet version folder."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{path}`")
+        self.paths[f"{layer}.{name}"] = path
         return self.table(layer, name)
 
+    def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Append rows to the current version of ``layer.name`` (created if absent)."""
+        path = self.paths.get(f"{layer}.{name}")
+        if path is None:
+            return self.publish(df, layer, name)
+        df.write.format("parquet").mode("append").save(path)
+        self.spark.sql(f"REFRESH TABLE {layer}.{name}")
+        return self.point(layer, name, path)
+
     def publish_bucketed(self, df: DataFrame, layer: str, name: str, partition_by: list[str],
                          bucket_by: str, buckets: int, sort_by: list[str]) -> DataFrame:
         """Write a partitioned, bucketed and sorted version, then repoint the name.
