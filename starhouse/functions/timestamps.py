@@ -15,32 +15,25 @@ US_MINUTES = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 ISO_SECONDS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
-
-
-def _parse(text: Column, pattern: str, order: tuple[int, int, int, int, int, int | None]) -> Column:
-    year, month, day, hour, minute, second = order
-    secs = _part(text, pattern, second) if second else F.lit(0)
-    return F.when(
-        text.rlike(pattern),
-        F.try_make_timestamp_ntz(
-            years=_part(text, pattern, year), months=_part(text, pattern, month),
-            days=_part(text, pattern, day), hours=_part(text, pattern, hour),
-            mins=_part(text, pattern, minute), secs=secs.cast("decimal(8,6)")))
-
-
 def parse_export_timestamp(col: Column | str) -> Column:
     """Parse export text into timestamp_ntz; anything unparseable becomes NULL.
 
-    Surrounding blanks are ignored. Impossible calendar values (2/30/2021,
-    hour 24, month 13 from day-first text) give NULL rather than an error.
+    Surrounding blanks are ignored. The text must match one of the two
+    formats exactly; its numbers then build the timestamp, and impossible
+    calendar values (2/30/2021, hour 24, month 13 from day-first text) give
+    NULL rather than an error. No time zone is involved at any step.
     """
     text = F.trim(F.col(col) if isinstance(col, str) else col)
-    return F.coalesce(
-        _parse(text, US_MINUTES, (3, 1, 2, 4, 5, None)),
-        _parse(text, ISO_SECONDS, (1, 2, 3, 4, 5, 6)),
-    )
+    nums = F.regexp_extract_all(text, F.lit(r"(\d+)"), 1)
+
+    def part(i: int) -> Column:
+        return F.try_element_at(nums, F.lit(i)).try_cast("int")
+
+    us = F.try_make_timestamp_ntz(years=part(3), months=part(1), days=part(2), hours=part(4),
+                                  mins=part(5), secs=F.lit(0).cast("decimal(8,6)"))
+    iso = F.try_make_timestamp_ntz(years=part(1), months=part(2), days=part(3), hours=part(4),
+                                   mins=part(5), secs=part(6).cast("decimal(8,6)"))
+    return F.when(text.rlike(US_MINUTES), us).when(text.rlike(ISO_SECONDS), iso)
 
 
 def date_key(col: Column | str) -> Column:
