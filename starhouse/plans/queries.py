@@ -468,3 +468,30 @@ def apply_all_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     from starhouse.plans.incremental import apply_all_deliveries as apply
     return apply(Layers(spark), tables.order_extracts(spark, base_dir),
                  tables.customer_versions(spark, base_dir), job=_job_name("all_deliveries", base_dir))
+
+
+# --- approximate statistics and model ----------------------------------------------
+
+def approx_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    from starhouse.operators import approx
+    return approx.approx_distinct_customers(Star(spark, base_dir).staged)
+
+
+def approx_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    from starhouse.operators import approx
+    return approx.approx_delay_quantiles(tables.order_lines(spark, base_dir))
+
+
+def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    from starhouse.operators import approx
+    return approx.approx_top_products(tables.order_lines(spark, base_dir))
+
+
+def late_risk_model(spark: SparkSession, base_dir: str, split_at: dt.datetime = SPLIT_AT) -> DataFrame:
+    """Late-delivery probability of every labelled line delivered after ``split_at``."""
+    from starhouse.operators.model import train_and_score
+    layers = Layers(spark)
+    _, path = layers.new_version("models", "late_risk")
+    lines = latest_deliveries(Star(spark, base_dir).staged)
+    _, scored = train_and_score(lines, split_at, model_path=path)
+    return scored.select("order_item_id", "late_probability")
