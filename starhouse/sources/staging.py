@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.functions.timestamps import parse_export_timestamp
+from starhouse.functions.timestamps import with_parsed_timestamps
 
 # Columns of the export that carry no information (always empty, or an image URL).
 DROPPED_COLUMNS = ("product_description", "product_image")
@@ -25,8 +25,7 @@ def drop_columns(df: DataFrame, names=DROPPED_COLUMNS) -> DataFrame:
 
 def parse_timestamps(df: DataFrame, names=TIMESTAMP_COLUMNS) -> DataFrame:
     """Replace each named text column by its parsed timestamp_ntz (NULL if unparseable)."""
-    present = [n for n in names if n in df.columns]
-    return df.withColumns({n: parse_export_timestamp(n) for n in present})
+    return with_parsed_timestamps(df, names)
 
 
 def stage_history(order_lines: DataFrame) -> DataFrame:
@@ -36,10 +35,10 @@ def stage_history(order_lines: DataFrame) -> DataFrame:
 
 def parsed_timestamps(order_lines: DataFrame) -> DataFrame:
     """Per delivered row: the line, its batch and both parsed timestamps."""
-    return order_lines.select(
-        "order_item_id", "extracted_at",
-        parse_export_timestamp("order_date_dateorders").alias("order_ts"),
-        parse_export_timestamp("shipping_date_dateorders").alias("ship_ts"))
+    parsed = with_parsed_timestamps(order_lines.select(
+        "order_item_id", "extracted_at", F.col("order_date_dateorders").alias("order_ts"),
+        F.col("shipping_date_dateorders").alias("ship_ts")), ("order_ts", "ship_ts"))
+    return parsed
 
 
 def latest_deliveries(staged: DataFrame, key: str = "order_item_id",
