@@ -90,9 +90,14 @@ def lookup_shipping(lines: DataFrame, shipping: DataFrame) -> DataFrame:
     return lines.join(s, cond, "left").drop(*[f"_s_{c}" for c in SHIPPING_COLUMNS])
 
 
+# Staged columns the fact reads.
+FACT_INPUTS = ("order_id", "customer_id", "product_card_id", "order_date_dateorders", "type",
+               *GEOGRAPHY_COLUMNS, *SHIPPING_COLUMNS, *[m[1] for m in MEASURES])
+
+
 def bindable_lines(staged: DataFrame) -> DataFrame:
     """Latest delivery of each line that has a customer, a product and an order date."""
-    lines = latest_deliveries(staged)
+    lines = latest_deliveries(staged, columns=FACT_INPUTS)
     return (lines.where(F.col("customer_id").isNotNull() & F.col("product_card_id").isNotNull()
                         & F.col("order_date_dateorders").isNotNull())
             .withColumn("_order_day", F.to_date("order_date_dateorders")))

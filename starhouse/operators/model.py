@@ -22,6 +22,10 @@ CATEGORICAL = ("shipping_mode", "market", "order_region", "order_country", "cate
                "department_name", "type", "customer_segment", "scheduled_days", "order_weekday",
                "order_month", "mode_and_days")
 LABEL = "late_delivery_risk"
+# Staged columns the features and label are built from.
+MODEL_INPUTS = ("late_delivery_risk", "shipping_mode", "market", "order_region", "order_country",
+                "category_name", "department_name", "type", "customer_segment",
+                "days_for_shipment_scheduled", "order_date_dateorders", "order_item_quantity")
 
 
 def order_time_features(lines: DataFrame) -> DataFrame:

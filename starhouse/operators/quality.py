@@ -69,7 +69,8 @@ def check_not_null(tables: list[tuple[str, DataFrame, str, list[str]]]) -> DataF
 
 def reconcile_fact(staged: DataFrame, fact: DataFrame) -> DataFrame:
     """Staged lines the fact lost or duplicated, with the first reason that applies."""
-    lines = latest_deliveries(staged).select(
+    lines = latest_deliveries(staged, columns=("customer_id", "product_card_id",
+                                               "order_date_dateorders")).select(
         "order_item_id",
         F.when(F.col("customer_id").isNull(), "no_customer")
         .when(F.col("product_card_id").isNull(), "no_product")

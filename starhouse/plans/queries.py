@@ -52,7 +52,8 @@ def dedupe_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conform(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measures of every line typed to the warehouse types; overflow fails the job."""
-    lines = latest_deliveries(stage_history(tables.order_lines(spark, base_dir)))
+    inputs = ("order_id", "order_date_dateorders", "type", *[m[1] for m in facts.MEASURES])
+    lines = latest_deliveries(stage_history(tables.order_lines(spark, base_dir)), columns=inputs)
     return facts.conform(lines)
 
 
@@ -206,7 +207,7 @@ def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
 def point_in_time_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order line bound to every customer version valid on its order date."""
     star = Star(spark, base_dir)
-    lines = (latest_deliveries(star.staged)
+    lines = (latest_deliveries(star.staged, columns=("customer_id", "order_date_dateorders"))
              .where(F.col("customer_id").isNotNull() & F.col("order_date_dateorders").isNotNull())
              .select("order_item_id", "customer_id",
                      F.to_date("order_date_dateorders").alias("_order_day")))
@@ -216,7 +217,7 @@ def point_in_time_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _geography_keys(spark: SparkSession, base_dir: str, literal: bool) -> DataFrame:
     star = Star(spark, base_dir)
-    lines = latest_deliveries(star.staged)
+    lines = latest_deliveries(star.staged, columns=dims.GEOGRAPHY_COLUMNS)
     return facts.lookup_geography(lines, star.geography, literal=literal) \
         .select("order_item_id", "geography_id")
 
@@ -234,7 +235,8 @@ def lookup_geography_literal(spark: SparkSession, base_dir: str) -> DataFrame:
 def lookup_shipping(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shipping key of every line by its four shipping attributes."""
     star = Star(spark, base_dir)
-    return facts.lookup_shipping(latest_deliveries(star.staged), star.shipping) \
+    lines = latest_deliveries(star.staged, columns=dims.SHIPPING_COLUMNS)
+    return facts.lookup_shipping(lines, star.shipping) \
         .select("order_item_id", "shipping_id")
 
 
@@ -492,6 +494,7 @@ def late_risk_model(spark: SparkSession, base_dir: str, split_at: dt.datetime =
     from starhouse.operators.model import train_and_score
     layers = Layers(spark)
     _, path = layers.new_version("models", "late_risk")
-    lines = latest_deliveries(Star(spark, base_dir).staged)
+    from starhouse.operators.model import MODEL_INPUTS
+    lines = latest_deliveries(Star(spark, base_dir).staged, columns=MODEL_INPUTS)
     _, scored = train_and_score(lines, split_at, model_path=path)
     return scored.select("order_item_id", "late_probability")

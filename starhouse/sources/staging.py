@@ -42,7 +42,7 @@ def parsed_timestamps(order_lines: DataFrame) -> DataFrame:
 
 
 def latest_deliveries(staged: DataFrame, key: str = "order_item_id",
-                      order_cols=("extracted_at", "order_status")) -> DataFrame:
+                      order_cols=("extracted_at", "order_status"), columns=None) -> DataFrame:
     """One row per line: its latest delivery.
 
     The row with the latest extracted_at wins; ties go to the greatest
@@ -50,7 +50,12 @@ def latest_deliveries(staged: DataFrame, key: str = "order_item_id",
     greatest of them is kept so the result is deterministic. Written as a
     ``max`` over a struct, which Spark aggregates partially before the shuffle,
     so heavily repeated lines collapse map-side instead of landing in one task.
+    ``columns`` limits the carried columns; the struct hides them from
+    Catalyst's column pruning, so callers name what they need.
     """
+    if columns is not None:
+        keep = [key, *order_cols, *[c for c in columns if c != key and c not in order_cols]]
+        staged = staged.select(*keep)
     payload = [c for c in staged.columns if c != key and c not in order_cols]
     best = F.max(F.struct(*[F.col(c) for c in order_cols], *[F.col(c) for c in payload]))
     return (staged.groupBy(key).agg(best.alias("_best"))
