@@ -130,3 +130,49 @@ def build_warehouse(layers: Layers, order_lines: DataFrame) -> DataFrame:
     for name, df in built.items():
         published[name] = layers.publish(df, "marts", name)
     return quality.row_counts(published)
+
+
+REPLAY_LOG_SCHEMA = "last_batch timestamp_ntz, dim_path string, applied_at timestamp"
+
+
+def replay_resumable(layers: Layers, staged: DataFrame, spec: history.VersionSpec, job: str,
+                     chunk: int = 20, batch_col: str = "extracted_at") -> DataFrame:
+    """Replay the history batch by batch in chunks, resuming after the last finished chunk.
+
+    Each chunk of ``chunk`` batches is applied in one set-based pass and the
+    resulting dimension is published before its progress entry is written,
+    so a stop loses at most the chunk in flight. Chunked and single-pass
+    replays give the same rows, since applying batches composes.
+    """
+    from pyspark.sql import functions as F
+    spark = layers.spark
+    log_path = f"{layers.root}/warehouse/_replay_log/job={job}"
+    name = f"{job}_dim"
+    try:
+        done = spark.read.schema(REPLAY_LOG_SCHEMA).parquet(log_path).orderBy("applied_at").collect()
+    except Exception:
+        done = []
+    if done:
+        dim = layers.point("warehouse", name, done[-1].dim_path)
+        last = done[-1].last_batch
+    else:
+        first = staged.agg(F.min(batch_col)).first()[0]
+        dim = layers.publish(seed(staged, spec), "warehouse", name)
+        last = first
+        _log_replay(spark, log_path, last, layers.paths[f"warehouse.{name}"])
+    pending = [r[0] for r in staged.where(F.col(batch_col) > F.lit(last)).select(batch_col)
+               .distinct().orderBy(batch_col).collect()]
+    for i in range(0, len(pending), chunk):
+        part = pending[i:i + chunk]
+        rows = staged.where(F.col(batch_col).isin(part))
+        variants = (history.staged_variants(rows, spec, (batch_col,))
+                    .withColumns({history.SEQ: F.col(batch_col), history.LOAD: F.to_date(batch_col)}))
+        dim = layers.publish(history.apply_batches(dim, variants, spec), "warehouse", name)
+        _log_replay(spark, log_path, part[-1], layers.paths[f"warehouse.{name}"])
+    return dim
+
+
+def _log_replay(spark, log_path: str, last_batch, dim_path: str) -> None:
+    import datetime as dt
+    spark.createDataFrame([(last_batch, dim_path, dt.datetime.now())], REPLAY_LOG_SCHEMA) \
+        .write.mode("append").parquet(log_path)

@@ -27,6 +27,12 @@ from starhouse.sources.staging import (dedupe_deliveries as dedupe, drop_columns
 SPLIT_AT = dt.datetime(2023, 7, 1)
 
 
+def _job_name(kind: str, base_dir: str) -> str:
+    """Progress-log name of a job over one input folder, so separate inputs keep separate progress."""
+    import hashlib
+    return f"{kind}_{hashlib.sha1(base_dir.encode()).hexdigest()[:10]}"
+
+
 # --- staging -----------------------------------------------------------------
 
 def load_history_staging(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,15 +185,20 @@ def current_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def replay_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Customer history rebuilt from the first batch and every later monthly batch."""
-    from starhouse.plans.build import replayed_history
-    return replayed_history(Star(spark, base_dir).staged, history.CUSTOMER)
+    """Customer history rebuilt from the first batch and every later monthly batch.
+
+    Progress is kept every 20 monthly batches, so a stopped replay resumes there.
+    """
+    from starhouse.plans.build import replay_resumable
+    return replay_resumable(Layers(spark), Star(spark, base_dir).staged, history.CUSTOMER,
+                            _job_name("replay_customer", base_dir))
 
 
 def replay_product_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Product history rebuilt from the first batch and every later monthly batch."""
-    from starhouse.plans.build import replayed_history
-    return replayed_history(Star(spark, base_dir).staged, history.PRODUCT)
+    """Product history rebuilt from the first batch and every later monthly batch, resumable."""
+    from starhouse.plans.build import replay_resumable
+    return replay_resumable(Layers(spark), Star(spark, base_dir).staged, history.PRODUCT,
+                            _job_name("replay_product", base_dir))
 
 
 def check_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -429,12 +440,6 @@ def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- warehouse jobs ----------------------------------------------------------------
 
-def _job_name(kind: str, base_dir: str) -> str:
-    """Load-log name of a job over one input folder, so separate inputs keep separate progress."""
-    import hashlib
-    return f"{kind}_{hashlib.sha1(base_dir.encode()).hexdigest()[:10]}"
-
-
 def build_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full rebuild from the history export; the row count of every written table."""
     from starhouse.plans.build import build_warehouse as build

@@ -62,3 +62,27 @@ def test_history_queries_hold_their_shape(spark, data_dir):
         if fn is queries.replay_customer_history:
             from starhouse.operators.history import check_history
             assert check_history(dim, key, sk).count() == 0
+
+
+def test_chunked_resumable_replay_equals_single_pass(spark, scratch_dir, data_dir):
+    from starhouse.operators import history
+    from starhouse.plans.build import replay_resumable, replayed_history
+    staged = Star(spark, f"{data_dir}/sf0.01").staged
+    whole = sorted(tuple(r) for r in replayed_history(staged, history.CUSTOMER).collect())
+    layers = Layers(spark, root=scratch_dir)
+    chunked = replay_resumable(layers, staged, history.CUSTOMER, "t", chunk=25)
+    assert sorted(tuple(r) for r in chunked.collect()) == whole
+    resumed = replay_resumable(Layers(spark, root=scratch_dir), staged, history.CUSTOMER, "t", chunk=25)
+    assert sorted(tuple(r) for r in resumed.collect()) == whole
+
+
+def test_csv_files_read_from_a_folder(spark, scratch_dir):
+    import os
+    from starhouse.sources import extracts
+    os.makedirs(os.path.join(scratch_dir, "in"))
+    # Made-up delivery file for the test.
+    with open(os.path.join(scratch_dir, "in", "a.csv"), "wb") as fh:
+        fh.write("Order Item Id,Order City\r\n1,Köln\r\n2,NA\r\n".encode("latin-1"))
+    staged, _ = extracts.parse_deliveries(extracts.read_delivery_files(spark, scratch_dir))
+    assert sorted((r.order_item_id, r.order_city, r.source_file) for r in staged.collect()) == \
+        [(1, "Köln", "in/a.csv"), (2, None, "in/a.csv")]
