@@ -35,6 +35,7 @@ from starhouse.operators.dimensions import (CUSTOMER_COLUMNS, PRODUCT_COLUMNS,
                                             customer_attributes, latest_per_key,
                                             product_attributes)
 from starhouse.operators.keys import assign_keys, max_key
+from starhouse.session import reliable_checkpoint
 
 
 @dataclass(frozen=True)
@@ -133,9 +134,11 @@ def apply_batches(dim: DataFrame, variants: DataFrame, spec: VersionSpec) -> Dat
 
     ``variants`` has one row per (natural key, batch) with ``_batch_seq`` (any
     orderable value), ``_load_date`` and the spec's attributes. Returns the
-    whole new dimension.
+    whole new dimension. The changed variants (usually a small share of the
+    batch) are checkpointed once, since both the closing of old versions and
+    the numbering of new ones read them.
     """
-    changes = version_changes(dim, variants, spec)
+    changes = reliable_checkpoint(version_changes(dim, variants, spec))
     closed = close_changed(dim, changes, spec)
     added = number_new_versions(changes, spec, max_key(dim, spec.sk))
     return closed.unionByName(added)

@@ -260,9 +260,11 @@ def fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def fact_orders_rebuilt(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact table bound to customer and product histories replayed from the batches."""
     from starhouse.plans.build import replayed_history
+    from starhouse.session import reliable_checkpoint
     base = Star(spark, base_dir)
-    star = Star(spark, base_dir, customers=replayed_history(base.staged, history.CUSTOMER),
-                products=replayed_history(base.staged, history.PRODUCT))
+    star = Star(spark, base_dir,
+                customers=reliable_checkpoint(replayed_history(base.staged, history.CUSTOMER)),
+                products=reliable_checkpoint(replayed_history(base.staged, history.PRODUCT)))
     return star.fact()
 
 
