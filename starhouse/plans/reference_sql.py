@@ -316,6 +316,271 @@ SELECT p.product_sk, p.product_id, p.product_price, p.effective_from, count(*) A
 FROM fact f JOIN product_versions p USING (product_sk)
 GROUP BY p.product_sk, p.product_id, p.product_price, p.effective_from"""
 
+
+_FACT_BASE = _with(STAGED, LINES, GEO, SHIP, DATES, FACT)
+
+_DELIVERY_MART = f"""
+delivery_mart AS (
+  SELECT market, order_region, shipping_mode, count(*) AS total_orders,
+         CAST(sum(late_delivery_risk) AS BIGINT) AS late_orders,
+         {_round_div('sum(late_delivery_risk) * 100', 'count(late_delivery_risk)', 1, 10)} AS late_rate_pct,
+         {_round_div('sum(delay_days)', 'count(delay_days)', 2, 10)} AS avg_delay_days
+  FROM fact f JOIN geo g USING (geography_id) JOIN ship s USING (shipping_id)
+  GROUP BY market, order_region, shipping_mode)"""
+
+_PRODUCT_MART = f"""
+product_mart AS (
+  SELECT p.category_name, p.department_name, count(*) AS total_orders,
+         CAST(sum(profit) AS DECIMAL(18,2)) AS total_profit,
+         {_round_div('sum(profit) * 100', 'count(profit) * 100', 2, 12)} AS avg_profit_per_order,
+         {_round_div('sum(profit_ratio) * 10000', 'count(profit_ratio) * 100', 1, 10)} AS avg_margin_pct
+  FROM fact f JOIN product_versions p ON p.product_sk = f.product_sk AND p.is_current
+  GROUP BY p.category_name, p.department_name)"""
+
+_MONTHLY_MART = f"""
+monthly_mart AS (
+  SELECT d.year, d.month, g.market, CAST(sum(sales) AS DECIMAL(18,2)) AS total_revenue,
+         CAST(sum(profit) AS DECIMAL(18,2)) AS total_profit,
+         {_round_div('sum(profit_ratio) * 10000', 'count(profit_ratio) * 100', 1, 10)} AS avg_margin_pct
+  FROM fact f JOIN dates d USING (date_id) JOIN geo g USING (geography_id)
+  GROUP BY d.year, d.month, g.market)"""
+
+LATE_DELIVERY_RANKING_SQL = "WITH " + ",".join([STAGED, LINES, GEO, SHIP, FACT, _DELIVERY_MART]) + """
+SELECT row_number() OVER (ORDER BY late_rate_pct DESC NULLS FIRST, avg_delay_days DESC NULLS FIRST,
+         market NULLS FIRST, shipping_mode NULLS FIRST, order_region NULLS FIRST) AS position,
+       market, shipping_mode, late_rate_pct, avg_delay_days
+FROM delivery_mart"""
+
+CATEGORY_PROFIT_RANKING_SQL = "WITH " + ",".join([STAGED, LINES, GEO, SHIP, FACT, _PRODUCT_MART]) + """
+SELECT row_number() OVER (ORDER BY total_profit DESC NULLS FIRST, category_name NULLS FIRST,
+         department_name NULLS FIRST) AS position,
+       category_name, total_profit, avg_profit_per_order, avg_margin_pct
+FROM product_mart"""
+
+MONTHLY_MARKET_TREND_SQL = "WITH " + ",".join([STAGED, LINES, GEO, SHIP, DATES, FACT, _MONTHLY_MART]) + """
+SELECT row_number() OVER (ORDER BY year NULLS FIRST, month NULLS FIRST, total_revenue DESC NULLS FIRST,
+         market NULLS FIRST) AS position,
+       year, month, market, total_revenue, total_profit, avg_margin_pct
+FROM monthly_mart"""
+
+MONTH_OVER_MONTH_SQL = "WITH " + ",".join([STAGED, LINES, GEO, SHIP, DATES, FACT, _MONTHLY_MART]) + """
+SELECT m.year, m.month, m.market, m.total_revenue, m.total_profit,
+       CAST(m.total_revenue - p.total_revenue AS DECIMAL(19,2)) AS revenue_change,
+       CAST(m.total_profit - p.total_profit AS DECIMAL(19,2)) AS profit_change
+FROM monthly_mart m LEFT JOIN monthly_mart p
+  ON p.market IS NOT DISTINCT FROM m.market
+ AND p.year * 12 + p.month = m.year * 12 + m.month - 1"""
+
+DELAY_BY_SHIPPING_MODE_SQL = _with(STAGED, LINES, GEO, SHIP, FACT) + f"""
+, per_mode AS (
+  SELECT s.shipping_mode, count(*) AS lines, sum(delay_days) AS s, count(delay_days) AS c
+  FROM fact f JOIN ship s USING (shipping_id) GROUP BY s.shipping_mode),
+overall AS (SELECT sum(s) AS s_all, sum(c) AS c_all FROM per_mode)
+SELECT shipping_mode, lines, {_round_div('s', 'c', 2, 10)} AS avg_delay_days,
+       {_round_div('s * c_all - s_all * c', 'c * c_all', 2, 10)} AS extra_days_vs_all
+FROM per_mode, overall"""
+
+CATEGORY_LEADERS_SQL = _with(STAGED, LINES, GEO, SHIP, FACT) + f"""
+, per_cat AS (
+  SELECT p.category_name, sum(f.profit) AS total, count(f.profit) AS n
+  FROM fact f JOIN product_versions p USING (product_sk) GROUP BY p.category_name)
+SELECT * FROM (
+  SELECT 'total_profit' AS measure, category_name, CAST(total AS DECIMAL(18,2)) AS value
+  FROM per_cat ORDER BY total DESC NULLS LAST, category_name NULLS FIRST LIMIT 1)
+UNION ALL
+SELECT * FROM (
+  SELECT 'avg_profit' AS measure, category_name,
+         CAST({_round_div('total * 100', 'n * 100', 2, 18)} AS DECIMAL(18,2)) AS value
+  FROM per_cat ORDER BY total / n DESC NULLS LAST, category_name NULLS FIRST LIMIT 1)"""
+
+ATTRIBUTES_AT_ORDER_TIME_SQL = _with(STAGED, LINES, GEO, SHIP, FACT) + """
+SELECT f.order_item_id, f.order_id, c.segment AS segment_at_order_time
+FROM fact f LEFT JOIN customer_versions c USING (customer_sk)"""
+
+STAR_JOIN_SQL = _FACT_BASE + """
+SELECT f.order_item_id, d.full_date, g.market, g.order_region, s.shipping_mode, s.delay_days,
+       c.segment, p.category_name, f.sales, f.profit
+FROM fact f JOIN dates d USING (date_id) JOIN geo g USING (geography_id) JOIN ship s USING (shipping_id)
+JOIN customer_versions c USING (customer_sk) JOIN product_versions p USING (product_sk)"""
+
+LOOKUP_GEOGRAPHY_SQL = _with(STAGED, LINES, GEO) + """
+SELECT l.order_item_id, g.geography_id FROM lines l LEFT JOIN geo g
+  ON l.order_city = g.order_city AND l.order_country = g.order_country
+ AND l.order_region = g.order_region AND l.order_state IS NOT DISTINCT FROM g.order_state
+ AND l.market IS NOT DISTINCT FROM g.market AND l.latitude IS NOT DISTINCT FROM g.latitude
+ AND l.longitude IS NOT DISTINCT FROM g.longitude"""
+
+LOOKUP_SHIPPING_SQL = _with(STAGED, LINES, SHIP) + """
+SELECT l.order_item_id, s.shipping_id FROM lines l LEFT JOIN ship s
+  ON l.shipping_mode = s.shipping_mode AND l.delivery_status = s.delivery_status
+ AND l.days_for_shipment_scheduled = s.days_for_shipment_scheduled
+ AND l.days_for_shipping_real = s.days_for_shipping_real"""
+
+CONFORM_SQL = _with(STAGED, LINES) + f"""
+SELECT order_item_id, order_id, CAST(strftime(order_date_dateorders, '%Y%m%d') AS INTEGER) AS date_id,
+       CAST(order_item_quantity AS INTEGER) AS quantity,
+       {_dec('order_item_product_price', 10, 2)} AS unit_price,
+       {_dec('order_item_discount', 10, 2)} AS discount_amount,
+       {_dec('order_item_discount_rate', 6, 4)} AS discount_rate,
+       {_dec('order_item_total', 12, 2)} AS line_total, {_dec('sales', 12, 2)} AS sales,
+       {_dec('benefit_per_order', 12, 2)} AS benefit, {_dec('order_profit_per_order', 12, 2)} AS profit,
+       {_dec('order_item_profit_ratio', 6, 4)} AS profit_ratio,
+       CAST(late_delivery_risk AS INTEGER) AS late_delivery_risk, order_status, type AS payment_type
+FROM lines"""
+
+ROW_COUNTS_SQL = _FACT_BASE + """
+SELECT * FROM (
+  SELECT 'stg_orders' AS table_name, count(*) AS rows FROM order_lines
+  UNION ALL SELECT 'dim_date', count(*) FROM dates
+  UNION ALL SELECT 'dim_geography', count(*) FROM geo
+  UNION ALL SELECT 'dim_shipping', count(*) FROM ship
+  UNION ALL SELECT 'dim_customer', count(*) FROM customer_versions
+  UNION ALL SELECT 'dim_product', count(*) FROM product_versions
+  UNION ALL SELECT 'fact_orders', count(*) FROM fact)"""
+
+CHECK_FOREIGN_KEY_SQL = _FACT_BASE + """
+SELECT 'date' AS reference, CAST(date_id AS BIGINT) AS key_value, count(*) AS fact_rows FROM fact
+WHERE date_id IS NOT NULL AND date_id NOT IN (SELECT date_id FROM dates) GROUP BY date_id
+UNION ALL
+SELECT 'geography', geography_id, count(*) FROM fact
+WHERE geography_id IS NOT NULL AND geography_id NOT IN (SELECT geography_id FROM geo) GROUP BY geography_id
+UNION ALL
+SELECT 'shipping', shipping_id, count(*) FROM fact
+WHERE shipping_id IS NOT NULL AND shipping_id NOT IN (SELECT shipping_id FROM ship) GROUP BY shipping_id
+UNION ALL
+SELECT 'customer', customer_sk, count(*) FROM fact
+WHERE customer_sk IS NOT NULL AND customer_sk NOT IN (SELECT customer_sk FROM customer_versions)
+GROUP BY customer_sk
+UNION ALL
+SELECT 'product', product_sk, count(*) FROM fact
+WHERE product_sk IS NOT NULL AND product_sk NOT IN (SELECT product_sk FROM product_versions)
+GROUP BY product_sk"""
+
+CHECK_NOT_NULL_SQL = """
+SELECT 'customer_versions' AS table_name, customer_sk AS sk, 'customer_id' AS column_name
+FROM customer_versions WHERE customer_id IS NULL
+UNION ALL SELECT 'customer_versions', customer_sk, 'effective_from' FROM customer_versions WHERE effective_from IS NULL
+UNION ALL SELECT 'customer_versions', customer_sk, 'is_current' FROM customer_versions WHERE is_current IS NULL
+UNION ALL SELECT 'product_versions', product_sk, 'product_id' FROM product_versions WHERE product_id IS NULL
+UNION ALL SELECT 'product_versions', product_sk, 'effective_from' FROM product_versions WHERE effective_from IS NULL
+UNION ALL SELECT 'product_versions', product_sk, 'is_current' FROM product_versions WHERE is_current IS NULL"""
+
+
+def _check_history_sql(table: str, key: str, sk: str) -> str:
+    return f"""
+WITH v AS (SELECT {key}, {sk}, effective_from, coalesce(effective_to, DATE '9999-12-31') AS e, is_current,
+                  effective_to FROM {table}),
+ne AS (SELECT * FROM v WHERE effective_to IS NULL OR effective_to >= effective_from),
+ov AS (SELECT a.{key}, count(DISTINCT a.{sk}) AS rows FROM ne a JOIN ne b
+         ON a.{key} = b.{key} AND a.{sk} <> b.{sk} AND a.effective_from <= b.e AND b.effective_from <= a.e
+       GROUP BY a.{key})
+SELECT {key}, 'several_current' AS problem, count(*) AS rows FROM v WHERE is_current GROUP BY {key}
+  HAVING count(*) > 1
+UNION ALL SELECT {key}, 'open_not_current', count(*) FROM v WHERE effective_to IS NULL AND NOT is_current
+  GROUP BY {key}
+UNION ALL SELECT {key}, 'closed_but_current', count(*) FROM v WHERE effective_to IS NOT NULL AND is_current
+  GROUP BY {key}
+UNION ALL SELECT {key}, 'overlap', rows FROM ov"""
+
+
+CHECK_HISTORY_SQL = _check_history_sql("customer_versions", "customer_id", "customer_sk")
+CHECK_HISTORY_PRODUCT_SQL = _check_history_sql("product_versions", "product_id", "product_sk")
+
+RECONCILE_FACT_SQL = _FACT_BASE + """
+, counts AS (SELECT order_item_id, count(*) AS n FROM fact GROUP BY order_item_id)
+SELECT l.order_item_id, CAST(coalesce(c.n, 0) AS BIGINT) AS fact_rows,
+       CASE WHEN l.customer_id IS NULL THEN 'no_customer' WHEN l.product_card_id IS NULL THEN 'no_product'
+            WHEN l.order_date_dateorders IS NULL THEN 'no_date' WHEN coalesce(c.n, 0) = 0 THEN 'no_version'
+            ELSE 'duplicated' END AS reason
+FROM lines l LEFT JOIN counts c USING (order_item_id)
+WHERE coalesce(c.n, 0) <> 1"""
+
+_BATCH_TUPLES = """
+batch_tuples AS (
+  SELECT DISTINCT customer_id, customer_segment AS segment, customer_city AS city, customer_state AS state,
+         customer_country AS country, CAST(CAST(customer_zipcode AS BIGINT) AS VARCHAR) AS zipcode
+  FROM order_lines WHERE extracted_at = (SELECT max(extracted_at) FROM order_lines) AND customer_id IS NOT NULL)"""
+
+CHANGED_KEYS_SQL = "WITH " + _BATCH_TUPLES + """
+SELECT c.customer_sk, c.customer_id FROM customer_versions c
+WHERE c.is_current AND EXISTS (
+  SELECT 1 FROM batch_tuples b WHERE b.customer_id = c.customer_id AND (
+    b.segment IS DISTINCT FROM c.segment OR b.city IS DISTINCT FROM c.city OR b.state IS DISTINCT FROM c.state
+    OR b.country IS DISTINCT FROM c.country OR b.zipcode IS DISTINCT FROM c.zipcode))"""
+
+UNMATCHED_ROWS_SQL = "WITH " + _BATCH_TUPLES + """
+SELECT * FROM batch_tuples b WHERE NOT EXISTS (
+  SELECT 1 FROM customer_versions c WHERE c.is_current AND c.customer_id = b.customer_id
+    AND c.segment IS NOT DISTINCT FROM b.segment AND c.city IS NOT DISTINCT FROM b.city
+    AND c.state IS NOT DISTINCT FROM b.state AND c.country IS NOT DISTINCT FROM b.country
+    AND c.zipcode IS NOT DISTINCT FROM b.zipcode)"""
+
+UPSERT_DIM_PRODUCT_SQL = _with(STAGED) + f"""
+, variant AS (
+  SELECT product_card_id AS product_id, product_name, category_name, department_name,
+         {_dec('product_price', 10, 2)} AS product_price
+  FROM staged WHERE extracted_at = (SELECT max(extracted_at) FROM order_lines) AND product_card_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product_card_id
+            ORDER BY order_date_dateorders IS NULL DESC, order_date_dateorders DESC, order_item_id DESC) = 1),
+load AS (SELECT CAST(max(extracted_at) AS DATE) AS load_date FROM order_lines),
+changed AS (
+  SELECT * FROM variant v WHERE NOT EXISTS (
+    SELECT 1 FROM product_versions p WHERE p.is_current AND p.product_id = v.product_id
+      AND p.product_name IS NOT DISTINCT FROM v.product_name
+      AND p.category_name IS NOT DISTINCT FROM v.category_name
+      AND p.department_name IS NOT DISTINCT FROM v.department_name
+      AND p.product_price IS NOT DISTINCT FROM v.product_price))
+SELECT p.product_sk, p.product_id, p.product_name, p.category_name, p.department_name, p.product_price,
+       p.effective_from,
+       CASE WHEN p.is_current AND p.product_id IN (SELECT product_id FROM changed)
+            THEN CAST((SELECT load_date FROM load) - INTERVAL 1 DAY AS DATE) ELSE p.effective_to END
+         AS effective_to,
+       CASE WHEN p.is_current AND p.product_id IN (SELECT product_id FROM changed) THEN false
+            ELSE p.is_current END AS is_current
+FROM product_versions p
+UNION ALL
+SELECT (SELECT max(product_sk) FROM product_versions) + row_number() OVER (ORDER BY product_id),
+       product_id, product_name, category_name, department_name, product_price,
+       (SELECT load_date FROM load), CAST(NULL AS DATE), true
+FROM changed"""
+
+DIM_PRODUCT_SEED_LITERAL_SQL = _with(STAGED) + f"""
+SELECT row_number() OVER (ORDER BY product_id NULLS FIRST, product_name NULLS FIRST,
+         category_name NULLS FIRST, department_name NULLS FIRST, product_price NULLS FIRST) AS product_sk,
+       product_id, product_name, category_name, department_name, product_price,
+       DATE '2019-01-01' AS effective_from, CAST(NULL AS DATE) AS effective_to, true AS is_current
+FROM (SELECT DISTINCT product_card_id AS product_id, product_name, category_name, department_name,
+             {_dec('product_price', 10, 2)} AS product_price
+      FROM staged WHERE extracted_at = (SELECT min(extracted_at) FROM order_lines)
+        AND product_card_id IS NOT NULL)"""
+
+MART_PRODUCT_PROFITABILITY_ALL_VERSIONS_SQL = MART_PRODUCT_PROFITABILITY_SQL.replace(
+    "ON p.product_sk = f.product_sk AND p.is_current", "ON p.product_sk = f.product_sk")
+
+REVENUE_BY_SEGMENT_THEN_AND_NOW_SQL = _FACT_BASE + """
+, now AS (SELECT customer_id, arg_max(segment, customer_sk) AS seg_now FROM customer_versions
+          WHERE is_current GROUP BY customer_id),
+bound AS (SELECT f.sales, c.segment AS seg_then, n.seg_now FROM fact f JOIN customer_versions c USING (customer_sk)
+          LEFT JOIN now n ON n.customer_id = c.customer_id),
+segs AS (SELECT seg_then AS segment FROM bound UNION SELECT seg_now FROM bound)
+SELECT s.segment,
+       CAST(coalesce((SELECT sum(sales) FROM bound b WHERE b.seg_then IS NOT DISTINCT FROM s.segment), 0)
+            AS DECIMAL(18,2)) AS revenue_at_order_time,
+       CAST(coalesce((SELECT sum(sales) FROM bound b WHERE b.seg_now IS NOT DISTINCT FROM s.segment), 0)
+            AS DECIMAL(18,2)) AS revenue_current
+FROM segs s"""
+
+DROP_COLUMNS_SQL = "SELECT * EXCLUDE (product_description, product_image) FROM order_lines"
+
+QUARANTINE_BAD_LINES_SQL = _with(STAGED) + """
+SELECT order_item_id, extracted_at, 'null_customer' AS reason FROM staged WHERE customer_id IS NULL
+UNION ALL SELECT order_item_id, extracted_at, 'null_product' FROM staged WHERE product_card_id IS NULL
+UNION ALL SELECT order_item_id, extracted_at, 'bad_order_date' FROM staged WHERE order_date_dateorders IS NULL
+UNION ALL SELECT order_item_id, extracted_at, 'bad_quantity' FROM staged
+  WHERE order_item_quantity IS NULL OR order_item_quantity < 1
+UNION ALL SELECT order_item_id, extracted_at, 'ship_before_order' FROM staged
+  WHERE shipping_date_dateorders < order_date_dateorders"""
+
 # Query name -> reference SQL, for the queries stated here.
 REFERENCE_SQL = {
     "parse_timestamps": PARSE_TIMESTAMPS_SQL,
@@ -344,4 +609,29 @@ REFERENCE_SQL = {
     "scd2_new_versions": SCD2_NEW_VERSIONS_SQL,
     "upsert_dim_customer": UPSERT_DIM_CUSTOMER_SQL,
     "revenue_by_product_version": REVENUE_BY_PRODUCT_VERSION_SQL,
+    "late_delivery_ranking": LATE_DELIVERY_RANKING_SQL,
+    "category_profit_ranking": CATEGORY_PROFIT_RANKING_SQL,
+    "monthly_market_trend": MONTHLY_MARKET_TREND_SQL,
+    "month_over_month": MONTH_OVER_MONTH_SQL,
+    "delay_by_shipping_mode": DELAY_BY_SHIPPING_MODE_SQL,
+    "category_leaders": CATEGORY_LEADERS_SQL,
+    "attributes_at_order_time": ATTRIBUTES_AT_ORDER_TIME_SQL,
+    "star_join": STAR_JOIN_SQL,
+    "lookup_geography": LOOKUP_GEOGRAPHY_SQL,
+    "lookup_shipping": LOOKUP_SHIPPING_SQL,
+    "conform": CONFORM_SQL,
+    "row_counts": ROW_COUNTS_SQL,
+    "check_foreign_key": CHECK_FOREIGN_KEY_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_history": CHECK_HISTORY_SQL,
+    "check_history_product": CHECK_HISTORY_PRODUCT_SQL,
+    "reconcile_fact": RECONCILE_FACT_SQL,
+    "changed_keys": CHANGED_KEYS_SQL,
+    "unmatched_rows": UNMATCHED_ROWS_SQL,
+    "upsert_dim_product": UPSERT_DIM_PRODUCT_SQL,
+    "dim_product_seed_literal": DIM_PRODUCT_SEED_LITERAL_SQL,
+    "mart_product_profitability_all_versions": MART_PRODUCT_PROFITABILITY_ALL_VERSIONS_SQL,
+    "revenue_by_segment_then_and_now": REVENUE_BY_SEGMENT_THEN_AND_NOW_SQL,
+    "drop_columns": DROP_COLUMNS_SQL,
+    "quarantine_bad_lines": QUARANTINE_BAD_LINES_SQL,
 }
