@@ -67,14 +67,18 @@ def latest_per_key(rows: DataFrame, key: str, payload: dict, ts_col: str = "orde
     """Per key, the payload of the row with the latest order timestamp.
 
     A NULL timestamp counts as latest; ties go to the highest order_item_id.
-    A ``max`` over a struct aggregates partially before the shuffle, so one
-    very frequent key is reduced map-side rather than sent to one task.
+    Copies of that same line are taken as one: each payload value is its
+    non-NULL value (the greatest if copies disagree). Each value is a ``max``
+    over a struct led by the ordering, which Spark aggregates partially before
+    the shuffle, so one very frequent key is reduced map-side rather than in
+    one task.
     """
-    order = F.struct(F.col(ts_col).isNull(), F.col(ts_col), F.col("order_item_id"),
-                     *[expr.alias(name) for name, expr in payload.items()])
+    order = [F.col(ts_col).isNull(), F.col(ts_col), F.col("order_item_id")]
     picked = (rows.where(F.col(key).isNotNull())
-              .groupBy(key, *extra_keys).agg(F.max(order).alias("_pick")))
-    return picked.select(key, *extra_keys, *[F.col(f"_pick.{name}").alias(name) for name in payload])
+              .groupBy(key, *extra_keys)
+              .agg(*[F.max(F.struct(*order, expr.alias("v"))).alias(f"_p_{name}")
+                     for name, expr in payload.items()]))
+    return picked.select(key, *extra_keys, *[F.col(f"_p_{name}.v").alias(name) for name in payload])
 
 
 def customer_attributes() -> dict:

@@ -40,9 +40,11 @@ staged AS (
 
 LINES = """
 lines AS (
-  SELECT * FROM staged
-  QUALIFY row_number() OVER (PARTITION BY order_item_id
-                             ORDER BY extracted_at DESC, order_status DESC NULLS LAST) = 1)"""
+  SELECT order_item_id, max(COLUMNS(* EXCLUDE (order_item_id, _r))) FROM (
+    SELECT *, rank() OVER (PARTITION BY order_item_id
+                           ORDER BY extracted_at DESC, order_status DESC NULLS LAST) AS _r
+    FROM staged) WHERE _r = 1
+  GROUP BY order_item_id)"""
 
 GEO = """
 geo AS (
@@ -232,13 +234,16 @@ batch AS (
   SELECT * FROM staged WHERE extracted_at = (SELECT max(extracted_at) FROM order_lines)
     AND customer_id IS NOT NULL),
 variant AS (
-  SELECT customer_id, customer_fname || ' ' || customer_lname AS customer_name,
-         customer_segment AS segment, customer_city AS city, customer_state AS state,
-         customer_country AS country, CAST(CAST(customer_zipcode AS BIGINT) AS VARCHAR) AS zipcode
-  FROM batch
-  QUALIFY row_number() OVER (PARTITION BY customer_id
-            ORDER BY order_date_dateorders IS NULL DESC, order_date_dateorders DESC,
-                     order_item_id DESC) = 1),
+  SELECT customer_id, max(customer_name) AS customer_name, max(segment) AS segment, max(city) AS city,
+         max(state) AS state, max(country) AS country, max(zipcode) AS zipcode
+  FROM (SELECT customer_id, customer_fname || ' ' || customer_lname AS customer_name,
+               customer_segment AS segment, customer_city AS city, customer_state AS state,
+               customer_country AS country, CAST(CAST(customer_zipcode AS BIGINT) AS VARCHAR) AS zipcode,
+               rank() OVER (PARTITION BY customer_id
+                 ORDER BY order_date_dateorders IS NULL DESC, order_date_dateorders DESC,
+                          order_item_id DESC) AS _r
+        FROM batch) WHERE _r = 1
+  GROUP BY customer_id),
 load AS (SELECT CAST(max(extracted_at) AS DATE) AS load_date FROM order_lines),
 unchanged AS (
   SELECT v.customer_id FROM variant v WHERE EXISTS (
@@ -288,27 +293,33 @@ SELECT row_number() OVER (ORDER BY customer_id) AS customer_sk, customer_id, cus
        city, state, country, zipcode, DATE '2019-01-01' AS effective_from,
        CAST(NULL AS DATE) AS effective_to, true AS is_current
 FROM (
-  SELECT customer_id, customer_fname || ' ' || customer_lname AS customer_name,
-         customer_segment AS segment, customer_city AS city, customer_state AS state,
-         customer_country AS country, CAST(CAST(customer_zipcode AS BIGINT) AS VARCHAR) AS zipcode
-  FROM staged
-  WHERE extracted_at = (SELECT min(extracted_at) FROM order_lines) AND customer_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY customer_id
-            ORDER BY order_date_dateorders IS NULL DESC, order_date_dateorders DESC,
-                     order_item_id DESC) = 1)"""
+  SELECT customer_id, max(customer_name) AS customer_name, max(segment) AS segment, max(city) AS city,
+         max(state) AS state, max(country) AS country, max(zipcode) AS zipcode
+  FROM (SELECT customer_id, customer_fname || ' ' || customer_lname AS customer_name,
+               customer_segment AS segment, customer_city AS city, customer_state AS state,
+               customer_country AS country, CAST(CAST(customer_zipcode AS BIGINT) AS VARCHAR) AS zipcode,
+               rank() OVER (PARTITION BY customer_id
+                 ORDER BY order_date_dateorders IS NULL DESC, order_date_dateorders DESC,
+                          order_item_id DESC) AS _r
+        FROM staged
+        WHERE extracted_at = (SELECT min(extracted_at) FROM order_lines) AND customer_id IS NOT NULL)
+  WHERE _r = 1 GROUP BY customer_id)"""
 
 DIM_PRODUCT_SEED_SQL = _with(STAGED) + f"""
 SELECT row_number() OVER (ORDER BY product_id) AS product_sk, product_id, product_name,
        category_name, department_name, product_price, DATE '2019-01-01' AS effective_from,
        CAST(NULL AS DATE) AS effective_to, true AS is_current
 FROM (
-  SELECT product_card_id AS product_id, product_name, category_name, department_name,
-         {_dec('product_price', 10, 2)} AS product_price
-  FROM staged
-  WHERE extracted_at = (SELECT min(extracted_at) FROM order_lines) AND product_card_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY product_card_id
-            ORDER BY order_date_dateorders IS NULL DESC, order_date_dateorders DESC,
-                     order_item_id DESC) = 1)"""
+  SELECT product_id, max(product_name) AS product_name, max(category_name) AS category_name,
+         max(department_name) AS department_name, max(product_price) AS product_price
+  FROM (SELECT product_card_id AS product_id, product_name, category_name, department_name,
+               {_dec('product_price', 10, 2)} AS product_price,
+               rank() OVER (PARTITION BY product_card_id
+                 ORDER BY order_date_dateorders IS NULL DESC, order_date_dateorders DESC,
+                          order_item_id DESC) AS _r
+        FROM staged
+        WHERE extracted_at = (SELECT min(extracted_at) FROM order_lines) AND product_card_id IS NOT NULL)
+  WHERE _r = 1 GROUP BY product_id)"""
 
 REVENUE_BY_PRODUCT_VERSION_SQL = _with(STAGED, LINES, GEO, SHIP, FACT) + """
 SELECT p.product_sk, p.product_id, p.product_price, p.effective_from, count(*) AS lines,
@@ -517,11 +528,16 @@ SELECT * FROM batch_tuples b WHERE NOT EXISTS (
 
 UPSERT_DIM_PRODUCT_SQL = _with(STAGED) + f"""
 , variant AS (
-  SELECT product_card_id AS product_id, product_name, category_name, department_name,
-         {_dec('product_price', 10, 2)} AS product_price
-  FROM staged WHERE extracted_at = (SELECT max(extracted_at) FROM order_lines) AND product_card_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY product_card_id
-            ORDER BY order_date_dateorders IS NULL DESC, order_date_dateorders DESC, order_item_id DESC) = 1),
+  SELECT product_id, max(product_name) AS product_name, max(category_name) AS category_name,
+         max(department_name) AS department_name, max(product_price) AS product_price
+  FROM (SELECT product_card_id AS product_id, product_name, category_name, department_name,
+               {_dec('product_price', 10, 2)} AS product_price,
+               rank() OVER (PARTITION BY product_card_id
+                 ORDER BY order_date_dateorders IS NULL DESC, order_date_dateorders DESC,
+                          order_item_id DESC) AS _r
+        FROM staged WHERE extracted_at = (SELECT max(extracted_at) FROM order_lines)
+          AND product_card_id IS NOT NULL)
+  WHERE _r = 1 GROUP BY product_id),
 load AS (SELECT CAST(max(extracted_at) AS DATE) AS load_date FROM order_lines),
 changed AS (
   SELECT * FROM variant v WHERE NOT EXISTS (

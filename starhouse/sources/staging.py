@@ -45,22 +45,26 @@ def latest_deliveries(staged: DataFrame, key: str = "order_item_id",
                       order_cols=("extracted_at", "order_status"), columns=None) -> DataFrame:
     """One row per line: its latest delivery.
 
-    The row with the latest extracted_at wins; ties go to the greatest
-    order_status (NULL least); rows still tied are equal for every use and the
-    greatest of them is kept so the result is deterministic. Written as a
-    ``max`` over a struct, which Spark aggregates partially before the shuffle,
-    so heavily repeated lines collapse map-side instead of landing in one task.
-    ``columns`` limits the carried columns; the struct hides them from
-    Catalyst's column pruning, so callers name what they need.
+    The delivery with the latest extracted_at wins; ties go to the greatest
+    order_status (NULL least). Copies still tied describe the same delivery
+    and are taken as one: each column keeps its non-NULL value (the greatest
+    if copies disagree). Every column is a ``max`` over a struct led by the
+    delivery order, which Spark aggregates partially before the shuffle, so
+    heavily repeated lines collapse map-side instead of landing in one task.
+    ``columns`` limits the carried columns; name what is needed, since the
+    structs hide unused columns from Catalyst's column pruning.
     """
     if columns is not None:
         keep = [key, *order_cols, *[c for c in columns if c != key and c not in order_cols]]
         staged = staged.select(*keep)
+    order = [F.col(c) for c in order_cols]
     payload = [c for c in staged.columns if c != key and c not in order_cols]
-    best = F.max(F.struct(*[F.col(c) for c in order_cols], *[F.col(c) for c in payload]))
-    return (staged.groupBy(key).agg(best.alias("_best"))
-            .select(key, *[F.col(f"_best.{c}").alias(c) for c in list(order_cols) + payload])
-            .select(*staged.columns))
+    picked = staged.groupBy(key).agg(
+        F.max(F.struct(*order)).alias("_order"),
+        *[F.max(F.struct(*order, F.col(c).alias("v"))).alias(f"_p_{i}") for i, c in enumerate(payload)])
+    return picked.select(key, *[F.col(f"_order.{c}").alias(c) for c in order_cols],
+                         *[F.col(f"_p_{i}.v").alias(c) for i, c in enumerate(payload)]) \
+        .select(*staged.columns)
 
 
 def dedupe_deliveries(order_lines: DataFrame) -> DataFrame:
