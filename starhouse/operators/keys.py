@@ -7,6 +7,11 @@ range-partitioned on the ordering columns, pinned with a reliable checkpoint
 partitions), numbered inside each partition, and shifted by the row counts of
 all earlier partitions. The offsets table has one row per partition, so its
 size is bounded by the partition count and it is safe to broadcast.
+
+The rows to number are materialized first: range partitioning samples its
+input in a job of its own, and the input is typically an aggregate over a
+large table (distinct destinations of all order lines) that should be
+computed once, not once for sampling and again for the shuffle.
 """
 
 from __future__ import annotations
@@ -32,8 +37,9 @@ def assign_keys(df: DataFrame, order_by: Sequence[Column | str], key_col: str,
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _sort_cols(order_by)
+    rows = reliable_checkpoint(df)
     ranged = reliable_checkpoint(
-        df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()))
+        rows.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()))
     numbered = ranged.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))

@@ -67,7 +67,7 @@ def train_and_score(lines: DataFrame, split_at: dt.datetime,
     scored_rows = features.where(F.col("extracted_at") >= F.lit(split_at))
     fitted = late_risk_pipeline().fit(train)
     if model_path:
-        fitted.write().overwrite().save(model_path)
+        fitted.write().save(model_path)
     scored = fitted.transform(scored_rows).select(
         "order_item_id", vector_to_array("probability")[1].alias("late_probability"), "label")
     return fitted, scored
