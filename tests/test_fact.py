@@ -72,3 +72,13 @@ def test_fact_plan_has_no_nested_loops_or_python(spark, data_dir):
     plan = Star(spark, f"{data_dir}/sf0.001").fact()._jdf.queryExecution().executedPlan().toString()
     for banned in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in plan
+
+
+def test_fact_scan_reads_only_needed_columns(spark, data_dir):
+    from starhouse.operators import marts
+    from starhouse.plans.star import Star
+    star = Star(spark, f"{data_dir}/sf0.001")
+    mart = marts.mart_monthly_revenue(star.fact(), star.dates, star.geography)
+    plan = mart._jdf.queryExecution().executedPlan().toString()
+    assert "customer_email" not in plan and "product_image" not in plan
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
