@@ -86,3 +86,20 @@ def test_csv_files_read_from_a_folder(spark, scratch_dir):
     staged, _ = extracts.parse_deliveries(extracts.read_delivery_files(spark, scratch_dir))
     assert sorted((r.order_item_id, r.order_city, r.source_file) for r in staged.collect()) == \
         [(1, "Köln", "in/a.csv"), (2, None, "in/a.csv")]
+
+
+def test_file_by_file_load_equals_one_pass_over_all_files(spark, scratch_dir, data_dir):
+    from pyspark.sql import functions as F
+    from starhouse.operators import history
+    from starhouse.sources import extracts
+    base = f"{data_dir}/sf0.001"
+    deliveries = tables.order_extracts(spark, base)
+    customers = tables.customer_versions(spark, base)
+    stepwise = apply_all_deliveries(Layers(spark, root=scratch_dir), deliveries, customers)
+    staged, _ = extracts.parse_deliveries(deliveries)
+    variants = (history.staged_variants(staged, history.CUSTOMER, ("received_at", "source_file"))
+                .withColumns({history.SEQ: F.struct("received_at", "source_file"),
+                              history.LOAD: F.to_date("received_at")})
+                .drop("received_at", "source_file"))
+    one_pass = history.apply_batches(customers, variants, history.CUSTOMER)
+    assert sorted(tuple(r) for r in stepwise.collect()) == sorted(tuple(r) for r in one_pass.collect())
