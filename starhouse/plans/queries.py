@@ -119,9 +119,10 @@ def assign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scd1_upsert_geography(spark: SparkSession, base_dir: str,
                           split_at: dt.datetime = SPLIT_AT) -> DataFrame:
-    """Type 1 merge of destination coordinates from later batches into the earlier dimension."""
+    """Type 1 merge of destination coordinates from later batches, stored as one replacement."""
     from starhouse.operators.lookups import scd1_merge_coordinates
-    return scd1_merge_coordinates(tables.order_lines(spark, base_dir), split_at)
+    merged = scd1_merge_coordinates(tables.order_lines(spark, base_dir), split_at)
+    return Layers(spark).publish(merged, "warehouse", "dim_geography")
 
 
 # --- type 2 history --------------------------------------------------------------
@@ -132,17 +133,19 @@ def _last_batch(star: Star) -> tuple[DataFrame, dt.date]:
 
 
 def upsert_dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Customer versions after the type 2 upsert of the latest monthly batch."""
+    """Customer versions after the type 2 upsert of the latest monthly batch, stored as one replacement."""
     star = Star(spark, base_dir)
     batch, load_date = _last_batch(star)
-    return history.upsert(star.customers, batch, history.CUSTOMER, load_date)
+    return Layers(spark).publish(history.upsert(star.customers, batch, history.CUSTOMER, load_date),
+                                 "warehouse", "dim_customer")
 
 
 def upsert_dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Product versions after the type 2 upsert of the latest monthly batch."""
+    """Product versions after the type 2 upsert of the latest monthly batch, stored as one replacement."""
     star = Star(spark, base_dir)
     batch, load_date = _last_batch(star)
-    return history.upsert(star.products, batch, history.PRODUCT, load_date)
+    return Layers(spark).publish(history.upsert(star.products, batch, history.PRODUCT, load_date),
+                                 "warehouse", "dim_product")
 
 
 def upsert_dim_customer_literal(spark: SparkSession, base_dir: str) -> DataFrame:

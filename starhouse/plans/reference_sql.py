@@ -597,6 +597,41 @@ UNION ALL SELECT order_item_id, extracted_at, 'bad_quantity' FROM staged
 UNION ALL SELECT order_item_id, extracted_at, 'ship_before_order' FROM staged
   WHERE shipping_date_dateorders < order_date_dateorders"""
 
+SCD1_UPSERT_GEOGRAPHY_SQL = """
+WITH early AS (
+  SELECT order_city, order_state, order_country, order_region, market, latitude, longitude FROM (
+    SELECT *, row_number() OVER (PARTITION BY market, order_region, order_country, order_state, order_city
+                                 ORDER BY order_item_id, latitude NULLS FIRST, longitude NULLS FIRST) AS rn
+    FROM order_lines WHERE extracted_at < TIMESTAMP '2023-07-01 00:00:00') WHERE rn = 1),
+late AS (
+  SELECT order_city, order_state, order_country, order_region, market, latitude, longitude FROM (
+    SELECT *, row_number() OVER (PARTITION BY market, order_region, order_country, order_state, order_city
+                                 ORDER BY order_item_id DESC, latitude DESC NULLS LAST,
+                                          longitude DESC NULLS LAST) AS rn
+    FROM order_lines WHERE extracted_at >= TIMESTAMP '2023-07-01 00:00:00') WHERE rn = 1),
+base AS (
+  SELECT row_number() OVER (ORDER BY market NULLS FIRST, order_region NULLS FIRST, order_country NULLS FIRST,
+                                     order_state NULLS FIRST, order_city NULLS FIRST) AS geography_id, *
+  FROM early),
+fresh AS (
+  SELECT * FROM late l WHERE NOT EXISTS (
+    SELECT 1 FROM base b WHERE b.market IS NOT DISTINCT FROM l.market
+      AND b.order_region IS NOT DISTINCT FROM l.order_region
+      AND b.order_country IS NOT DISTINCT FROM l.order_country
+      AND b.order_state IS NOT DISTINCT FROM l.order_state AND b.order_city IS NOT DISTINCT FROM l.order_city))
+SELECT b.geography_id, b.order_city, b.order_state, b.order_country, b.order_region, b.market,
+       CASE WHEN l.matched THEN l.latitude ELSE b.latitude END AS latitude,
+       CASE WHEN l.matched THEN l.longitude ELSE b.longitude END AS longitude
+FROM base b LEFT JOIN (SELECT *, true AS matched FROM late) l
+  ON b.market IS NOT DISTINCT FROM l.market AND b.order_region IS NOT DISTINCT FROM l.order_region
+ AND b.order_country IS NOT DISTINCT FROM l.order_country AND b.order_state IS NOT DISTINCT FROM l.order_state
+ AND b.order_city IS NOT DISTINCT FROM l.order_city
+UNION ALL
+SELECT (SELECT max(geography_id) FROM base) + row_number() OVER (ORDER BY market NULLS FIRST,
+         order_region NULLS FIRST, order_country NULLS FIRST, order_state NULLS FIRST, order_city NULLS FIRST),
+       order_city, order_state, order_country, order_region, market, latitude, longitude
+FROM fresh"""
+
 # Query name -> reference SQL, for the queries stated here.
 REFERENCE_SQL = {
     "parse_timestamps": PARSE_TIMESTAMPS_SQL,
@@ -650,4 +685,5 @@ REFERENCE_SQL = {
     "revenue_by_segment_then_and_now": REVENUE_BY_SEGMENT_THEN_AND_NOW_SQL,
     "drop_columns": DROP_COLUMNS_SQL,
     "quarantine_bad_lines": QUARANTINE_BAD_LINES_SQL,
+    "scd1_upsert_geography": SCD1_UPSERT_GEOGRAPHY_SQL,
 }
