@@ -632,6 +632,14 @@ SELECT (SELECT max(geography_id) FROM base) + row_number() OVER (ORDER BY market
        order_city, order_state, order_country, order_region, market, latitude, longitude
 FROM fresh"""
 
+LOAD_HISTORY_STAGING_SQL = _with(STAGED) + "SELECT * FROM staged"
+
+_LITERAL_GEO_JOIN = """LEFT JOIN geo g ON b.order_city = g.order_city AND b.order_country = g.order_country
+       AND b.order_region = g.order_region"""
+_FULL_GEO_JOIN = FACT[FACT.index("LEFT JOIN geo g"):FACT.index("LEFT JOIN ship s")].rstrip()
+
+MART_DELIVERY_PERFORMANCE_LITERAL_SQL = MART_DELIVERY_PERFORMANCE_SQL.replace(_FULL_GEO_JOIN, _LITERAL_GEO_JOIN)
+
 # Query name -> reference SQL, for the queries stated here.
 REFERENCE_SQL = {
     "parse_timestamps": PARSE_TIMESTAMPS_SQL,
@@ -686,4 +694,7 @@ REFERENCE_SQL = {
     "drop_columns": DROP_COLUMNS_SQL,
     "quarantine_bad_lines": QUARANTINE_BAD_LINES_SQL,
     "scd1_upsert_geography": SCD1_UPSERT_GEOGRAPHY_SQL,
+    "load_history_staging": LOAD_HISTORY_STAGING_SQL,
+    "write_table": LOAD_HISTORY_STAGING_SQL,
+    "mart_delivery_performance_literal": MART_DELIVERY_PERFORMANCE_LITERAL_SQL,
 }
