@@ -27,10 +27,19 @@ from starhouse.sources.staging import (dedupe_deliveries as dedupe, drop_columns
 SPLIT_AT = dt.datetime(2023, 7, 1)
 
 
-def _job_name(kind: str, base_dir: str) -> str:
-    """Progress-log name of a job over one input folder, so separate inputs keep separate progress."""
+def _job_name(kind: str, spark: SparkSession, base_dir: str, table: str, batch_col: str) -> str:
+    """Progress-log name of a resumable job over one input.
+
+    It depends on the input folder, the library version and the input's row
+    count and latest batch, so a changed input or library starts afresh
+    instead of resuming someone else's progress.
+    """
     import hashlib
-    return f"{kind}_{hashlib.sha1(base_dir.encode()).hexdigest()[:10]}"
+    from starhouse import __version__
+    rows, latest = tables.read_table(spark, base_dir, table).agg(
+        F.count(F.lit(1)), F.max(batch_col)).first()
+    ident = f"{base_dir}|{__version__}|{rows}|{latest}"
+    return f"{kind}_{hashlib.sha1(ident.encode()).hexdigest()[:12]}"
 
 
 # --- staging -----------------------------------------------------------------
@@ -194,14 +203,16 @@ def replay_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from starhouse.plans.build import replay_resumable
     return replay_resumable(Layers(spark), Star(spark, base_dir).staged, history.CUSTOMER,
-                            _job_name("replay_customer", base_dir))
+                            _job_name("replay_customer", spark, base_dir, tables.ORDER_LINES,
+                                      "extracted_at"))
 
 
 def replay_product_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product history rebuilt from the first batch and every later monthly batch, resumable."""
     from starhouse.plans.build import replay_resumable
     return replay_resumable(Layers(spark), Star(spark, base_dir).staged, history.PRODUCT,
-                            _job_name("replay_product", base_dir))
+                            _job_name("replay_product", spark, base_dir, tables.ORDER_LINES,
+                                      "extracted_at"))
 
 
 def check_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -472,14 +483,15 @@ def apply_weekly_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     from starhouse.plans.incremental import apply_weekly_delivery as apply
     return apply(Layers(spark), tables.order_extracts(spark, base_dir),
                  tables.customer_versions(spark, base_dir), tables.product_versions(spark, base_dir),
-                 job=_job_name("weekly_delivery", base_dir))
+                 job=_job_name("weekly_delivery", spark, base_dir, tables.ORDER_EXTRACTS, "received_at"))
 
 
 def apply_all_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer dimension after applying every raw delivery in arrival order."""
     from starhouse.plans.incremental import apply_all_deliveries as apply
     return apply(Layers(spark), tables.order_extracts(spark, base_dir),
-                 tables.customer_versions(spark, base_dir), job=_job_name("all_deliveries", base_dir))
+                 tables.customer_versions(spark, base_dir),
+                 job=_job_name("all_deliveries", spark, base_dir, tables.ORDER_EXTRACTS, "received_at"))
 
 
 # --- approximate statistics and model ----------------------------------------------

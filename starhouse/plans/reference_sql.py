@@ -640,6 +640,46 @@ _FULL_GEO_JOIN = FACT[FACT.index("LEFT JOIN geo g"):FACT.index("LEFT JOIN ship s
 
 MART_DELIVERY_PERFORMANCE_LITERAL_SQL = MART_DELIVERY_PERFORMANCE_SQL.replace(_FULL_GEO_JOIN, _LITERAL_GEO_JOIN)
 
+REPLAY_CUSTOMER_HISTORY_SQL = _with(STAGED) + """
+, variants AS (
+  SELECT customer_id, extracted_at, max(customer_name) AS customer_name, max(segment) AS segment,
+         max(city) AS city, max(state) AS state, max(country) AS country, max(zipcode) AS zipcode
+  FROM (SELECT customer_id, extracted_at, customer_fname || ' ' || customer_lname AS customer_name,
+               customer_segment AS segment, customer_city AS city, customer_state AS state,
+               customer_country AS country, CAST(CAST(customer_zipcode AS BIGINT) AS VARCHAR) AS zipcode,
+               rank() OVER (PARTITION BY customer_id, extracted_at
+                 ORDER BY order_date_dateorders IS NULL DESC, order_date_dateorders DESC,
+                          order_item_id DESC) AS _r
+        FROM staged WHERE customer_id IS NOT NULL)
+  WHERE _r = 1 GROUP BY customer_id, extracted_at),
+first AS (SELECT min(extracted_at) AS b FROM order_lines),
+seq AS (
+  SELECT v.*, v.extracted_at = (SELECT b FROM first) AS is_seed,
+         lag(segment) OVER w AS p_segment, lag(city) OVER w AS p_city, lag(state) OVER w AS p_state,
+         lag(country) OVER w AS p_country, lag(zipcode) OVER w AS p_zipcode,
+         lag(extracted_at) OVER w AS p_at
+  FROM variants v
+  WHERE v.customer_id IN (SELECT customer_id FROM variants WHERE extracted_at = (SELECT b FROM first))
+     OR v.extracted_at > (SELECT b FROM first)
+  WINDOW w AS (PARTITION BY customer_id ORDER BY extracted_at)),
+starts AS (
+  SELECT * FROM seq
+  WHERE p_at IS NULL OR segment IS DISTINCT FROM p_segment OR city IS DISTINCT FROM p_city
+     OR state IS DISTINCT FROM p_state OR country IS DISTINCT FROM p_country
+     OR zipcode IS DISTINCT FROM p_zipcode),
+numbered AS (
+  SELECT *, CASE WHEN is_seed THEN DATE '2019-01-01' ELSE CAST(extracted_at AS DATE) END AS effective_from,
+         CASE WHEN is_seed THEN row_number() OVER (PARTITION BY is_seed ORDER BY customer_id)
+              ELSE (SELECT count(*) FROM variants WHERE extracted_at = (SELECT b FROM first))
+                   + row_number() OVER (PARTITION BY is_seed ORDER BY extracted_at, customer_id) END
+           AS customer_sk
+  FROM starts)
+SELECT customer_sk, customer_id, customer_name, segment, city, state, country, zipcode, effective_from,
+       CAST(lead(effective_from) OVER (PARTITION BY customer_id ORDER BY extracted_at) - INTERVAL 1 DAY AS DATE)
+         AS effective_to,
+       lead(effective_from) OVER (PARTITION BY customer_id ORDER BY extracted_at) IS NULL AS is_current
+FROM numbered"""
+
 # Query name -> reference SQL, for the queries stated here.
 REFERENCE_SQL = {
     "parse_timestamps": PARSE_TIMESTAMPS_SQL,
@@ -697,4 +737,5 @@ REFERENCE_SQL = {
     "load_history_staging": LOAD_HISTORY_STAGING_SQL,
     "write_table": LOAD_HISTORY_STAGING_SQL,
     "mart_delivery_performance_literal": MART_DELIVERY_PERFORMANCE_LITERAL_SQL,
+    "replay_customer_history": REPLAY_CUSTOMER_HISTORY_SQL,
 }
