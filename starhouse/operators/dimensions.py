@@ -133,7 +133,7 @@ def seed_products(batch: DataFrame, seed_date: dt.date = SEED_DATE) -> DataFrame
 
 
 def seed_products_all_variants(batch: DataFrame, seed_date: dt.date = SEED_DATE) -> DataFrame:
-    """One open version per distinct product variant, as the original loader seeded.
+    """One open version per distinct product variant (the all-variants seed).
 
     A product whose rows disagree gets several current versions.
     """

@@ -72,8 +72,8 @@ def lookup_geography(lines: DataFrame, geography: DataFrame, literal: bool = Fal
 
     By default the whole destination tuple must match (city, country and
     region by plain equality, the rest NULL-safely), so a line never
-    multiplies. ``literal`` joins on city, country and region only, as the
-    original SQL did: lines of a city reported with two latitudes multiply.
+    multiplies. ``literal`` joins on city, country and region only, so the
+    lines of a city reported with two latitudes multiply.
     """
     g = geography.select("geography_id", *[F.col(c).alias(f"_g_{c}") for c in GEOGRAPHY_COLUMNS])
     cond = [F.col(c) == F.col(f"_g_{c}") for c in GEOGRAPHY_STRICT]

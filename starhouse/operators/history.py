@@ -210,7 +210,7 @@ def unmatched_rows(staged: DataFrame, dim: DataFrame, spec: VersionSpec) -> Data
 
 def upsert_all_variants(dim: DataFrame, staged: DataFrame, spec: VersionSpec,
                         load_date: dt.date) -> DataFrame:
-    """The original two-statement upsert, kept for parity.
+    """The all-variants upsert: two set statements over every distinct staged variant.
 
     Step 1 closes each current row that any staged variant of its key
     differs from (NULL-safe). Step 2 inserts every distinct staged variant

@@ -158,7 +158,7 @@ def upsert_dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_dim_customer_literal(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The original all-variants customer upsert of the latest batch, kept for parity."""
+    """The all-variants customer upsert of the latest batch (may leave several current rows per key)."""
     star = Star(spark, base_dir)
     batch, load_date = _last_batch(star)
     return history.upsert_all_variants(star.customers, batch, history.CUSTOMER, load_date)
