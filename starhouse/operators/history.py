@@ -123,9 +123,10 @@ def close_changed(dim: DataFrame, changes: DataFrame, spec: VersionSpec) -> Data
         for c in spec.columns])
 
 
-def number_new_versions(changes: DataFrame, spec: VersionSpec, start: int) -> DataFrame:
+def number_new_versions(changes: DataFrame, spec: VersionSpec, start: int,
+                        materialized: bool = False) -> DataFrame:
     """Surrogate keys for new versions: after ``start``, in batch then natural-key order."""
-    keyed = assign_keys(changes, [SEQ, spec.key], spec.sk, start=start)
+    keyed = assign_keys(changes, [SEQ, spec.key], spec.sk, start=start, materialized=materialized)
     return keyed.select(*spec.columns)
 
 
@@ -140,7 +141,7 @@ def apply_batches(dim: DataFrame, variants: DataFrame, spec: VersionSpec) -> Dat
     """
     changes = reliable_checkpoint(version_changes(dim, variants, spec))
     closed = close_changed(dim, changes, spec)
-    added = number_new_versions(changes, spec, max_key(dim, spec.sk))
+    added = number_new_versions(changes, spec, max_key(dim, spec.sk), materialized=True)
     return closed.unionByName(added)
 
 

@@ -29,15 +29,17 @@ def _sort_cols(order_by: Sequence[Column | str]) -> list[Column]:
 
 
 def assign_keys(df: DataFrame, order_by: Sequence[Column | str], key_col: str,
-                start: int = 0, num_partitions: int | None = None) -> DataFrame:
+                start: int = 0, num_partitions: int | None = None,
+                materialized: bool = False) -> DataFrame:
     """Add ``key_col`` = start + 1, start + 2, ... in ``order_by`` order (NULLs first).
 
     ``order_by`` must identify rows uniquely for the keys to be reproducible.
+    Pass ``materialized=True`` when df is already checkpointed.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _sort_cols(order_by)
-    rows = reliable_checkpoint(df)
+    rows = df if materialized else reliable_checkpoint(df)
     ranged = reliable_checkpoint(
         rows.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()))
     numbered = ranged.withColumn(

@@ -24,3 +24,19 @@ def test_new_keys_continue_after_maximum(spark):
     dim = spark.createDataFrame([(1, 40), (2, 41)], "customer_sk long, x long")
     got = [tuple(r) for r in new_keys(lines, dim, "customer_id", "customer_sk").orderBy("customer_id").collect()]
     assert got == [(3, 3), (5, 4), (9, 5)]
+
+
+def test_latest_pickers_aggregate_before_the_shuffle(spark):
+    from starhouse.operators.dimensions import latest_per_key
+    from starhouse.sources.staging import latest_deliveries
+    # Made-up skewed rows: one customer holds half of all lines.
+    rows = spark.range(0, 2000).select(
+        F.col("id").alias("order_item_id"), F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id")).alias("customer_id"),
+        F.lit(None).cast("timestamp_ntz").alias("order_date_dateorders"),
+        F.lit("Consumer").alias("customer_segment"),
+        F.current_timestamp().cast("timestamp_ntz").alias("extracted_at"), F.lit("OK").alias("order_status"))
+    for df in (latest_per_key(rows, "customer_id", {"segment": F.col("customer_segment")}),
+               latest_deliveries(rows)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        before_shuffle = plan.split("Exchange")[-1]
+        assert "partial_max" in before_shuffle
