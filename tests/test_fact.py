@@ -82,3 +82,20 @@ def test_fact_scan_reads_only_needed_columns(spark, data_dir):
     plan = mart._jdf.queryExecution().executedPlan().toString()
     assert "customer_email" not in plan and "product_image" not in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_conform_fails_on_long_labels_and_overflow(spark):
+    import pytest
+    from starhouse.operators.fact import conform
+    cols = ("order_item_id long, order_id long, order_date_dateorders timestamp_ntz, order_item_quantity long, "
+            "order_item_product_price double, order_item_discount double, order_item_discount_rate double, "
+            "order_item_total double, sales double, benefit_per_order double, order_profit_per_order double, "
+            "order_item_profit_ratio double, late_delivery_risk long, order_status string, type string")
+    ok = (1, 2, dt.datetime(2020, 1, 1), 1, 9.99, 0.5, 0.05, 9.49, 9.99, 1.0, 1.0, 0.1, 0, "COMPLETE", "CASH")
+    assert conform(spark.createDataFrame([ok], cols)).first().unit_price is not None
+    long_label = ok[:13] + ("X" * 51, "CASH")
+    with pytest.raises(Exception, match="longer than 50"):
+        conform(spark.createDataFrame([long_label], cols)).collect()
+    too_big = ok[:4] + (1e9,) + ok[5:]
+    with pytest.raises(Exception, match="does not fit"):
+        conform(spark.createDataFrame([too_big], cols)).collect()
