@@ -41,27 +41,34 @@ def _prefix_length(n: int, percent: int) -> int:
     return n - ceil(percent * n / 100) + 1
 
 
+def _rare_first(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The place of each shingle in the first order."""
+    return (counts[hashes % np.uint64(SKETCH_SLOTS)].astype(np.uint64) << np.uint64(44)) | (mix(hashes) >> np.uint64(20))
+
+
 def _frequency_sketch(docs: DataFrame, width: int) -> np.ndarray:
-    """For every slot, in how many documents shingles of that slot occur, over all documents."""
+    """About how often shingles of each slot occur, over all documents.
+
+    A task reports up to 255 for a slot: any order gives right results, so rough
+    counts do.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, slots = WordHasher(), np.zeros(SKETCH_SLOTS, np.uint32)
         for batch in batches:
             for _, hashes in shingle_sets(batch.column("text"), hasher, width):
                 np.add.at(slots, hashes % np.uint64(SKETCH_SLOTS), np.uint32(1))
-        for block, counts in enumerate(slots.reshape(-1, SKETCH_BLOCK)):
-            used = np.flatnonzero(counts).astype(np.uint16)
-            if len(used):
-                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "used": [used.tobytes()],
-                                                  "counts": [counts[used].tobytes()]})
+        for block, counts in enumerate(np.minimum(slots, 255).astype(np.uint8).reshape(-1, SKETCH_BLOCK)):
+            if counts.any():
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [counts.tobytes()]})
 
     def merge(table: pa.Table) -> pa.Table:
         total = np.zeros(SKETCH_BLOCK, np.uint64)
-        for used, counts in zip(table["used"], table["counts"], strict=True):
-            total[np.frombuffer(used.as_py(), np.uint16)] += np.frombuffer(counts.as_py(), np.uint32)
+        for counts in table["counts"]:
+            total += np.frombuffer(counts.as_buffer(), np.uint8)
         return pa.table({"block": table["block"][:1], "counts": [total.tobytes()]})
 
-    parts = (docs.select("text").mapInArrow(count, "block int, used binary, counts binary")
+    parts = (docs.select("text").mapInArrow(count, "block int, counts binary")
              .groupBy("block").applyInArrow(merge, "block int, counts binary"))
     sketch = np.zeros((SKETCH_SLOTS // SKETCH_BLOCK, SKETCH_BLOCK), np.uint64)
     for row in parts.collect():  # at most one row per block: 16 MB in all
@@ -80,8 +87,7 @@ def _signatures(docs: DataFrame, sketch, percent: int, width: int) -> DataFrame:
                 sizes.append(len(hashes))
                 digests.append(mix(hashes, 11).sum().tobytes() + mix(hashes, 12).sum().tobytes())
                 if len(hashes):
-                    slots = counts[hashes % np.uint64(SKETCH_SLOTS)].astype(np.uint64)
-                    keys = (slots << np.uint64(44)) | (mix(hashes) >> np.uint64(20))
+                    keys = _rare_first(hashes, counts)
                     n = _prefix_length(len(hashes), percent)
                     hashes = hashes[keys <= np.partition(keys, n - 1)[n - 1]]
                 prefixes.append(hashes.tobytes())
@@ -164,36 +170,63 @@ def _meet(percent: int):
     return run
 
 
-def _member_filter(ids: DataFrame, spark) -> np.ndarray:
-    """A bitmap with the bit of every id set; of fixed size, so it may let others through."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    parts = (ids.select(place.alias("place"))
-             .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
-    bits = np.zeros((FILTER_BITS // 32768 + 2, 4096), np.uint8)
+def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose doc_id is in ``ids``, and by chance a few others.
+
+    The ids become a bitmap of fixed size, so no wide row has to be shuffled to be
+    dropped.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).cast("long")
+    parts = (ids.select(place.alias("place")).groupBy((F.col("place") / 32768).cast("int").alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.col("place") % 32768).alias("bits")))
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
     for row in parts.collect():  # at most FILTER_BITS / 8 bytes
         bits[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
+
+    @F.arrow_udf("boolean")
+    def wanted(places: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in places:
+            at = column.to_numpy()
+            yield pa.array((shared.value[at // 32768, at % 32768 // 8] >> (at % 8).astype(np.uint8) & 1).astype(bool))
+
+    return rows.filter("doc_id is not null").filter(wanted(place))
 
 
 def _whole_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """(doc_id, hashes) of the documents in ``ids``; the others' texts are read but not moved."""
-    bits = docs.sparkSession.sparkContext.broadcast(_member_filter(ids, docs.sparkSession))
+    """(doc_id, hashes) of the documents in ``ids``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, wanted = WordHasher(), bits.value
+        hasher = WordHasher()
         for batch in batches:
-            place = batch.column("place").to_numpy()
-            # place p is bit (p - 1) % 32768 of bucket (p - 1) // 32768 + 1 for p > 0
-            bit = np.where(place > 0, (place - 1) % 32768, -place)
-            bucket = np.where(place > 0, (place - 1) // 32768 + 1, 0)
-            keep = np.flatnonzero(wanted[bucket, bit // 8] >> (bit % 8).astype(np.uint8) & 1)
-            batch = batch.take(pa.array(keep))
             sets = [hashes.tobytes() for _, hashes in shingle_sets(batch.column("text"), hasher, width)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "hashes"])
 
-    placed = docs.filter("doc_id is not null").withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
-    return placed.mapInArrow(collect, "doc_id long, hashes binary").join(ids, "doc_id", "left_semi")
+    return _only(docs, ids).mapInArrow(collect, "doc_id long, hashes binary")
+
+
+def _bounded(pairs: DataFrame, signed: DataFrame, ids: DataFrame, sketch, percent: int) -> DataFrame:
+    """Pairs that can still be similar after comparing prefixes.
+
+    A prefix holds all of a set's tokens up to its last place in the order, so a
+    token of one prefix that the other lacks before its own last place is missing
+    from the other set. Edits make rare shingles, which come first, so nearly all
+    differences show here, at a fifth of the cost of whole sets.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for n, m, x, y in zip(batch.column("n").to_pylist(), batch.column("m").to_pylist(), batch.column("x"), batch.column("y"),
+                                  strict=True):
+                x, y = (_rare_first(np.frombuffer(v.as_buffer(), np.uint64), sketch.value) for v in (x, y))
+                most = min(n - (~np.isin(x[x <= y.max()], y)).sum(), m - (~np.isin(y[y <= x.max()], x)).sum())
+                kept.append(bool(100 * most >= percent * (n + m - most)))
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    prefixes = _only(signed.select("doc_id", "n_shingles", "prefix"), ids)
+    return (pairs.join(prefixes.toDF("a", "n", "x"), "a").join(prefixes.toDF("b", "m", "y"), "b")
+            .select("a", "b", "n", "m", "x", "y").mapInArrow(run, "a long, b long"))
 
 
 def _share_prefixes(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -282,9 +315,11 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     met = reliable_checkpoint(
         classes.select("member", "n", "prefix").mapInArrow(_explode_prefixes, "token long, member long, n long")
         .repartition("token").sortWithinPartitions("token", "n", "member").mapInArrow(_meet(percent), "token long, a long, b long"))
-    pairs = met.filter("token is null").select("a", "b").distinct()
+    met_pairs = met.filter("token is null").select("a", "b").distinct()
     crowded = met.filter("token is not null").select("token", F.col("a").alias("doc_id")).distinct()
-    ids = met.select(F.explode(F.array("a", "b")).alias("doc_id")).filter("doc_id is not null").distinct()
+    ends = F.explode(F.array("a", "b")).alias("doc_id")
+    pairs = reliable_checkpoint(_bounded(met_pairs, signed, met_pairs.select(ends), sketch, percent))
+    ids = pairs.select(ends).unionByName(crowded.select("doc_id"))
     sets = reliable_checkpoint(_whole_sets(docs, ids, width))
     links = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x")), "a")
              .join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y")), "b")
