@@ -23,7 +23,7 @@ def _from_numbers(nums: Column, us: Column, iso: Column) -> Column:
                                      mins=part(5), secs=F.lit(0).cast("decimal(8,6)"))
     iso_ts = F.try_make_timestamp_ntz(years=part(1), months=part(2), days=part(3), hours=part(4),
                                       mins=part(5), secs=part(6).cast("decimal(8,6)"))
-    return F.when(us, us_ts).when(iso, iso_ts)
+    return F.when(us, us_ts).when(iso & (part(6) <= 59), iso_ts)
 
 
 def parse_export_timestamp(col: Column | str) -> Column:

@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 
 from starhouse.sources.staging import latest_deliveries
 
-# Relative standard error of the HyperLogLog++ distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Groups estimated below this many customers are counted exactly.
-EXACT_BELOW = 5_000
+# Log2 of the distinct-count sketch's registers: a relative standard error of 0.7%.
+SKETCH_BITS = 14
 # Percentile sketch accuracy: rank error is at most 1/accuracy of the group's size.
 QUANTILE_ACCURACY = 10_000
 # Share of lines a product must reach to be reported, and the sketch's support.
@@ -22,28 +20,16 @@ TOP_SHARE = 0.01
 CANDIDATE_SUPPORT = 0.005
 
 
-def approx_distinct_customers(staged: DataFrame, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Approximate distinct customers per order year, month and market.
+def approx_distinct_customers(staged: DataFrame) -> DataFrame:
+    """Approximate distinct customers per order year, month and market: one sketch per group, one pass.
 
-    A HyperLogLog++ sketch per group gives the estimate. Spark's sketch has
-    no sparse mode, so a hash collision can cost a tiny group one customer
-    (7 reported as 6); groups estimated below ``exact_below`` are therefore
-    counted exactly over their own rows only. The list of small groups has
-    one row per (month, market), so it is broadcast, and their distinct
-    (group, customer) pairs number at most ``exact_below`` per group.
+    The sketch keeps small groups sparse, so they come out exact; large ones are
+    within about 2%.
     """
-    keys = ["year", "month", "market"]
-    rows = (staged.where(F.col("customer_id").isNotNull() & F.col("order_date_dateorders").isNotNull())
-            .select(F.year("order_date_dateorders").alias("year"),
-                    F.month("order_date_dateorders").alias("month"), "market", "customer_id"))
-    sketch = rows.groupBy(*keys).agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("approx_customers"))
-    small = sketch.where(F.col("approx_customers") < exact_below).select(*keys)
-    on = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]
-    exact = (rows.join(F.broadcast(small.select(*[F.col(k).alias(f"_s_{k}") for k in keys])), on, "left_semi")
-             .groupBy(*keys).agg(F.count_distinct("customer_id").cast("double").alias("_exact")))
-    joined = sketch.join(exact.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_exact"), on, "left")
-    return joined.select(*keys, F.coalesce("_exact", "approx_customers").alias("approx_customers"))
+    rows = staged.where(F.col("customer_id").isNotNull() & F.col("order_date_dateorders").isNotNull())
+    sketch = F.hll_sketch_agg("customer_id", F.lit(SKETCH_BITS))
+    return (rows.groupBy(F.year("order_date_dateorders").alias("year"), F.month("order_date_dateorders").alias("month"), "market")
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_customers")))
 
 
 def approx_delay_quantiles(order_lines: DataFrame) -> DataFrame:

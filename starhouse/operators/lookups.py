@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.operators.dimensions import dim_geography
 from starhouse.operators.keys import assign_keys, max_key
 
 # Natural key of a destination, in key order.
@@ -29,14 +30,12 @@ def scd1_merge(base: DataFrame, batch: DataFrame) -> DataFrame:
     coordinates; base-only locations are unchanged; new locations get ids
     after the base maximum, in key order (NULLs first).
     """
-    b = batch.select(*[F.col(c).alias(f"_n_{c}") for c in (*LOCATION_KEY, "latitude", "longitude")])
+    b = batch.select(*[F.col(c).alias(f"_n_{c}") for c in (*LOCATION_KEY, "latitude", "longitude")],
+                     F.lit(True).alias("_in_batch"))
     cond = [F.col(c).eqNullSafe(F.col(f"_n_{c}")) for c in LOCATION_KEY]
     joined = base.join(b, cond, "full")
-    matched = F.lit(True)
-    for c in LOCATION_KEY:
-        matched = matched & F.col(c).eqNullSafe(F.col(f"_n_{c}"))
     in_base = F.col("geography_id").isNotNull()
-    from_batch = in_base & matched
+    from_batch = F.coalesce("_in_batch", F.lit(False))
     known = joined.where(in_base).select(
         "geography_id", *LOCATION_KEY,
         *[F.when(from_batch, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c)
@@ -58,3 +57,17 @@ def scd1_merge_coordinates(order_lines: DataFrame, split_at: dt.datetime) -> Dat
     late = order_lines.where(F.col("extracted_at") >= F.lit(split_at))
     base = assign_keys(_coordinates(early, F.min), list(LOCATION_KEY), "geography_id")
     return scd1_merge(base, _coordinates(late, F.max))
+
+
+def repeated_coordinates(order_lines: DataFrame) -> DataFrame:
+    """One row per coordinate pair of each location reported with more than one, keyed as in dim_geography.
+
+    ``lines`` counts order lines once however often they were delivered.
+    """
+    tuple_columns = [*LOCATION_KEY, "latitude", "longitude"]
+    per_line = order_lines.groupBy(*tuple_columns, "order_item_id").agg(F.max("extracted_at").alias("last"))
+    pairs = per_line.groupBy(*tuple_columns).agg(F.count(F.lit(1)).alias("lines"), F.max("last").alias("last_extracted_at"))
+    several = pairs.withColumn("_pairs", F.count(F.lit(1)).over(Window.partitionBy(*LOCATION_KEY))).where("_pairs > 1")
+    keyed = dim_geography(order_lines).select("geography_id", *[F.col(c).alias(f"_g_{c}") for c in tuple_columns])
+    return (several.join(keyed, [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in tuple_columns])
+            .select("geography_id", *LOCATION_KEY, "latitude", "longitude", "lines", "last_extracted_at"))

@@ -131,7 +131,13 @@ def scd1_upsert_geography(spark: SparkSession, base_dir: str,
     """Type 1 merge of destination coordinates from later batches, stored as one replacement."""
     from starhouse.operators.lookups import scd1_merge_coordinates
     merged = scd1_merge_coordinates(tables.order_lines(spark, base_dir), split_at)
-    return Layers(spark).publish(merged, "warehouse", "dim_geography")
+    return Layers(spark).publish(merged, "warehouse", "dim_location")
+
+
+def geography_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Destinations reported with several coordinates, with the lines behind each pair."""
+    from starhouse.operators.lookups import repeated_coordinates
+    return repeated_coordinates(tables.order_lines(spark, base_dir))
 
 
 # --- type 2 history --------------------------------------------------------------
@@ -146,7 +152,7 @@ def upsert_dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
     star = Star(spark, base_dir)
     batch, load_date = _last_batch(star)
     return Layers(spark).publish(history.upsert(star.customers, batch, history.CUSTOMER, load_date),
-                                 "warehouse", "dim_customer")
+                                 "warehouse", "customer_versions")
 
 
 def upsert_dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,7 +160,14 @@ def upsert_dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
     star = Star(spark, base_dir)
     batch, load_date = _last_batch(star)
     return Layers(spark).publish(history.upsert(star.products, batch, history.PRODUCT, load_date),
-                                 "warehouse", "dim_product")
+                                 "warehouse", "product_versions")
+
+
+def upsert_dim_product_literal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The all-variants product upsert of the latest batch (may leave several current rows per key)."""
+    star = Star(spark, base_dir)
+    batch, load_date = _last_batch(star)
+    return history.upsert_all_variants(star.products, batch, history.PRODUCT, load_date)
 
 
 def upsert_dim_customer_literal(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -448,9 +461,10 @@ def profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows failing a validation rule, one row per failed rule; stored as their own table."""
+    """Rows failing a validation rule, one row per failed rule; both they and the passing rows are stored."""
     passing, rejected = quality.quarantine(Star(spark, base_dir).staged)
     layers = Layers(spark)
+    layers.publish(passing, "staging", "checked_lines")
     return layers.publish(rejected, "staging", "quarantined_lines")
 
 
