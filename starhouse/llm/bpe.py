@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 #: and ++ only saves backtracking.
 SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
 #: Bytes of text whose words are encoded together.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 _NONE = np.int64(1 << 40)
 
 
@@ -90,10 +90,10 @@ def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarra
     """Token ids of all words, one after another, and the offsets of each word's ids."""
     lengths = np.array([len(w) for w in words], np.int64)
     bounds = np.concatenate([[0], np.cumsum(lengths)])
-    owner = np.repeat(np.arange(len(words)), lengths)
+    owner = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
     n = int(bounds[-1])
     ids = np.append(vocabulary.byte_ids[np.frombuffer(b"".join(words), np.uint8)], -1)
-    prev, after = np.arange(-1, n), np.arange(1, n + 2)
+    prev, after = np.arange(-1, n, dtype=np.int32), np.arange(1, n + 2, dtype=np.int32)
     filled = lengths > 0
     prev[bounds[:-1][filled]] = -1
     after[bounds[1:][filled] - 1] = n  # position n stands for the end of every word
@@ -206,8 +206,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: st
     @F.arrow_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for split in batches:
-            parts = list(encode_texts(split, shared.value)) if len(split) else []
-            yield pa.concat_arrays(parts).cast(pa.binary()) if parts else pa.array([], pa.binary())
+            for part in encode_texts(split, shared.value):
+                yield part.cast(pa.binary())
 
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, into)]
     return docs.select(*others, split_words(docs[text]).alias("_words")).select(*others, run("_words").alias(into))
@@ -220,7 +220,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", into
     @F.arrow_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            v, parts = shared.value, []
+            v = shared.value
             column = column.fill_null(b"").cast(pa.large_binary())
             bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1] // 4
             data = np.frombuffer(column.buffers()[2] or b"", np.uint32)
@@ -229,8 +229,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", into
                 end = min(len(column), max(row + 1, int(np.searchsorted(bounds, bounds[row] + BLOCK_BYTES // 4, "right")) - 1))
                 mine = data[bounds[row]:bounds[end]]
                 flat, ends = _gather(v.data, v.starts[mine], v.lengths[mine])
-                parts.append(_binary(flat, ends[bounds[row:end + 1] - bounds[row]]))
+                yield _binary(flat, ends[bounds[row:end + 1] - bounds[row]]).cast(pa.binary())
                 row = end
-            yield pa.concat_arrays(parts).cast(pa.binary()) if parts else pa.array([], pa.binary())
 
     return docs.withColumn(into, run(docs[ids]))

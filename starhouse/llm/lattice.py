@@ -231,7 +231,7 @@ def score(docs: DataFrame, model: TextModel) -> DataFrame:
         seen = np.append((frequent["n"].to_numpy() - DISCOUNT) / tokens, 1.0)
         row = TaskContext.get().partitionId() << 33
         for whole in batches:
-            for batch in (whole.slice(at, 2500) for at in range(0, whole.num_rows, 2500)):
+            for batch in (whole.slice(at, 1500) for at in range(0, whole.num_rows, 1500)):
                 words, owner = split_words(batch.column("text"))
                 coded = pc.dictionary_encode(words)
                 if isinstance(coded, pa.ChunkedArray):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 #: Tokens packed together in one task.
-BLOCK_TOKENS = 8_000_000
+BLOCK_TOKENS = 4_000_000
 
 SCHEMA = ("token_ids binary, n_tokens int, cu_seqlens array<int>, position_resets array<int>, "
           "doc_ids array<bigint>, doc_offsets array<bigint>")
