@@ -17,9 +17,13 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from starhouse.session import checkpoint_dir, reliable_checkpoint
+
 #: A task starts a new archive after so many compressed bytes; a reader holds one archive at a time.
 ARCHIVE_BYTES = 32_000_000
 _BATCH_BYTES = 4_000_000
+#: Compressed bytes looked at in one step; what lies beyond a record's end is read again.
+_FEED_BYTES = 2048
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Two line ends close a record; they are a gzip member of their own and the separator of Spark's writer.
 _RECORD_END = gzip.compress(b"\r\n\r\n", mtime=0).decode("latin-1")
@@ -98,10 +102,15 @@ def write_archives(records: DataFrame, path: str) -> None:
 
 
 def _members(data: memoryview) -> Iterator[bytes]:
-    while len(data):
-        stream = zlib.decompressobj(wbits=31)
-        yield stream.decompress(data)
-        data = data[len(data) - len(stream.unused_data):]
+    at = 0
+    while at < len(data):
+        stream, parts = zlib.decompressobj(wbits=31), []
+        while not stream.eof:
+            if at >= len(data):
+                raise ValueError("an archive ends inside a record")
+            parts.append(stream.decompress(data[at:at + _FEED_BYTES]))
+            at = min(at + _FEED_BYTES, len(data)) - len(stream.unused_data)
+        yield b"".join(parts)
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -142,9 +151,12 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, min_byte
     order = F.struct(F.col("page_id").isNull().alias("unnumbered"), "page_id", "record_id")
     originals = (heads.filter((F.col("record_type") == "response") & (F.col("payload_bytes") >= min_bytes))
                  .groupBy("payload_digest").agg(F.min(order).alias("original")))
-    revisits = (heads.join(originals, "payload_digest").filter("record_id != original.record_id")
-                .filter((F.col("record_type") == "revisit") | (F.col("payload_bytes") >= min_bytes))
-                .select("record_id", "original"))
+    decided = f"{checkpoint_dir(spark)}/revisits-{uuid.uuid4().hex}"
+    (heads.join(originals, "payload_digest").filter("record_id != original.record_id")
+     .filter((F.col("record_type") == "revisit") | (F.col("payload_bytes") >= min_bytes))
+     .select("record_id", "original").write.parquet(decided)
+    # Stored, their size is known: Spark broadcasts a few revisits and shuffles the records only for many.
+    revisits = spark.read.parquet(decided)
     records = read_archives(spark, source).drop("refers_to", "refers_to_page")
     repeated = F.col("original").isNotNull()
     rewritten = (records.join(revisits, "record_id", "left")
@@ -156,7 +168,7 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, min_byte
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Records without payload column, each revisit with the payload size of the response it refers to."""
-    heads = records.drop("payload")
+    heads = reliable_checkpoint(records.drop("payload"))
     sizes = heads.filter("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("original_bytes"))
     return (heads.join(sizes, "refers_to", "left")
             .withColumn("payload_bytes", F.coalesce("payload_bytes", "original_bytes")).drop("original_bytes"))
