@@ -154,7 +154,7 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, min_byte
     decided = f"{checkpoint_dir(spark)}/revisits-{uuid.uuid4().hex}"
     (heads.join(originals, "payload_digest").filter("record_id != original.record_id")
      .filter((F.col("record_type") == "revisit") | (F.col("payload_bytes") >= min_bytes))
-     .select("record_id", "original").write.parquet(decided)
+     .select("record_id", "original").write.parquet(decided))
     # Stored, their size is known: Spark broadcasts a few revisits and shuffles the records only for many.
     revisits = spark.read.parquet(decided)
     records = read_archives(spark, source).drop("refers_to", "refers_to_page")
