@@ -7,6 +7,8 @@ no zone), so no session time zone or daylight-saving gap can shift a value.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,3 +81,8 @@ def day_name_padded(col: Column | str) -> Column:
     """English weekday name right-padded with blanks to 9 characters."""
     c = F.col(col) if isinstance(col, str) else col
     return F.rpad(F.date_format(c, "EEEE"), 9, " ")
+
+
+def wall_clock(value: dt.datetime | None) -> Column:
+    """A timestamp_ntz literal, which a scan can compare with stored values without a cast."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")

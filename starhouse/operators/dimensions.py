@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.numeric import to_decimal
 from starhouse.functions.text import full_name, zip_text
-from starhouse.functions.timestamps import date_key, day_name_padded, month_name_padded
+from starhouse.functions.timestamps import date_key, day_name_padded, month_name_padded, wall_clock
 from starhouse.operators.keys import assign_keys
 
 # Destination attributes that make one geography row, in key order.
@@ -57,9 +57,8 @@ def dim_shipping(staged: DataFrame) -> DataFrame:
 
 
 def first_batch(staged: DataFrame, batch_col: str = "extracted_at") -> DataFrame:
-    """Rows of the earliest batch (a semi join on the one smallest batch value)."""
-    earliest = staged.agg(F.min(batch_col).alias("_first"))
-    return staged.join(F.broadcast(earliest), F.col(batch_col) == F.col("_first"), "left_semi")
+    """Rows of the earliest batch. Its time is read first, so the filter reaches the scan."""
+    return staged.where(F.col(batch_col) == wall_clock(staged.agg(F.min(batch_col)).first()[0]))
 
 
 def latest_per_key(rows: DataFrame, key: str, payload: dict, ts_col: str = "order_date_dateorders",

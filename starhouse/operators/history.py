@@ -31,6 +31,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.functions.timestamps import wall_clock
 from starhouse.operators.dimensions import (CUSTOMER_COLUMNS, PRODUCT_COLUMNS,
                                             customer_attributes, latest_per_key,
                                             product_attributes)
@@ -174,8 +175,7 @@ def replay(seed: DataFrame, staged: DataFrame, spec: VersionSpec,
 
     The load date of a batch is the calendar date of its batch timestamp.
     """
-    first = staged.agg(F.min(batch_col).alias("_first"))
-    later = staged.join(F.broadcast(first), F.col(batch_col) > F.col("_first"), "left_semi")
+    later = staged.where(F.col(batch_col) > wall_clock(staged.agg(F.min(batch_col)).first()[0]))
     variants = (staged_variants(later, spec, (batch_col,))
                 .withColumns({SEQ: F.col(batch_col), LOAD: F.to_date(batch_col)}))
     return apply_batches(seed, variants, spec)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from starhouse.functions.timestamps import wall_clock
 from starhouse.operators import dimensions as dims
 from starhouse.operators import history
 from starhouse.sources import extracts
+from starhouse.sources.fingerprints import chain, content_hash
 from starhouse.sources.layers import Layers
 from starhouse.sources.staging import stage_history
 
@@ -48,7 +54,6 @@ def clustered_fact(layers: Layers, fact: DataFrame, buckets: int | None = None)
     A filter on order_year reads only that year's folder; joins and lookups
     by customer_sk on the bucketed table need no shuffle of the fact.
     """
-    from pyspark.sql import functions as F
     n = buckets or int(layers.spark.conf.get("spark.sql.shuffle.partitions"))
     with_year = fact.withColumn("order_year", (F.col("date_id") / 10000).cast("int"))
     return layers.publish_bucketed(with_year, "warehouse", "fact_orders_clustered", ["order_year"],
@@ -132,47 +137,66 @@ def build_warehouse(layers: Layers, order_lines: DataFrame) -> DataFrame:
     return quality.row_counts(published)
 
 
-REPLAY_LOG_SCHEMA = "last_batch timestamp_ntz, dim_path string, applied_at timestamp"
+REPLAY_LOG_SCHEMA = "number int, last_batch timestamp_ntz, input_mark string, dim_path string, applied_at timestamp"
 
 
 def replay_resumable(layers: Layers, staged: DataFrame, spec: history.VersionSpec, job: str,
                      chunk: int = 20, batch_col: str = "extracted_at") -> DataFrame:
-    """Replay the history batch by batch in chunks, resuming after the last finished chunk.
-
-    Each chunk of ``chunk`` batches is applied in one set-based pass and the
-    resulting dimension is published before its progress entry is written,
-    so a stop loses at most the chunk in flight. Chunked and single-pass
-    replays give the same rows, since applying batches composes.
+    """Replay the history batch by batch, saving it every ``chunk`` batches and after the last one.
+
+    A saved dimension is logged with a fingerprint of all batch rows behind
+    it, after its last file is written. A later run starts from the longest
+    saved history whose batches are still the same, so a stop loses at most
+    the chunk in flight, and corrected or added rows of an applied batch are
+    replayed from that batch on. Each chunk is one set-based pass; its size
+    never changes the result, since applying batches composes.
     """
-    from pyspark.sql import functions as F
-    spark = layers.spark
+    if chunk < 1:
+        raise ValueError(f"chunk must be at least 1, not {chunk}")
     log_path = f"{layers.root}/warehouse/_replay_log/job={job}"
     name = f"{job}_dim"
-    try:
-        done = spark.read.schema(REPLAY_LOG_SCHEMA).parquet(log_path).orderBy("applied_at").collect()
-    except Exception:
-        done = []
-    if done:
-        dim = layers.point("warehouse", name, done[-1].dim_path)
-        last = done[-1].last_batch
+    inputs = [F.col(spec.source_key), F.col("order_date_dateorders"), F.col("order_item_id"),
+              *spec.attributes().values()]
+    # One short row per batch, not per order line.
+    found = (staged.groupBy(batch_col).agg(content_hash(inputs).alias("mark"))
+             .where(F.col(batch_col).isNotNull()).orderBy(batch_col).collect())
+    batches = [r[0] for r in found]
+    marks = dict(zip(batches, chain([f"{r[0]}|{r.mark}" for r in found])))
+    log = read_log(layers.spark, log_path, REPLAY_LOG_SCHEMA)
+    usable = [e for e in log if marks.get(e.last_batch) == e.input_mark]
+    number = max((e.number for e in log), default=-1) + 1
+
+    if usable:
+        start = max(usable, key=lambda e: (e.last_batch, e.number))
+        dim = layers.point("warehouse", name, start.dim_path)
+        pending = [b for b in batches if b > start.last_batch]
     else:
-        first = staged.agg(F.min(batch_col)).first()[0]
         dim = layers.publish(seed(staged, spec), "warehouse", name)
-        last = first
-        _log_replay(spark, log_path, last, layers.paths[f"warehouse.{name}"])
-    pending = [r[0] for r in staged.where(F.col(batch_col) > F.lit(last)).select(batch_col)
-               .distinct().orderBy(batch_col).collect()]
+        pending = batches[1:]
+        if batches:
+            _log_replay(layers, log_path, number, batches[0], marks[batches[0]], name)
     for i in range(0, len(pending), chunk):
         part = pending[i:i + chunk]
-        rows = staged.where(F.col(batch_col).isin(part))
+        rows = staged.where(F.col(batch_col).between(wall_clock(part[0]), wall_clock(part[-1])))
         variants = (history.staged_variants(rows, spec, (batch_col,))
                     .withColumns({history.SEQ: F.col(batch_col), history.LOAD: F.to_date(batch_col)}))
         dim = layers.publish(history.apply_batches(dim, variants, spec), "warehouse", name)
-        _log_replay(spark, log_path, part[-1], layers.paths[f"warehouse.{name}"])
+        number += 1
+        _log_replay(layers, log_path, number, part[-1], marks[part[-1]], name)
     return dim
 
 
-def _log_replay(spark, log_path: str, last_batch, dim_path: str) -> None:
-    import datetime as dt
-    spark.createDataFrame([(last_batch, dim_path, dt.datetime.now())], REPLAY_LOG_SCHEMA) \
-        .write.mode("append").parquet(log_path)
+def read_log(spark: SparkSession, path: str, schema: str) -> list[Row]:
+    """Entries of a progress log in the order written; none if the log does not exist yet."""
+    try:
+        log = spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return log.orderBy("number").collect()
+
+
+def _log_replay(layers: Layers, path: str, number: int, last_batch: dt.datetime, mark: str, name: str) -> None:
+    entry = (number, last_batch, mark, layers.paths[f"warehouse.{name}"], dt.datetime.now())
+    layers.spark.createDataFrame([entry], REPLAY_LOG_SCHEMA).write.mode("append").parquet(path)

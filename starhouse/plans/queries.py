@@ -9,15 +9,19 @@ publish them through ``Layers`` and return the table as read back.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators import analytics, dimensions as dims, history, marts, quality, reports
+from starhouse import __version__
+from starhouse.operators import analytics, dimensions as dims, history, marts, quality, reports, trends
 from starhouse.operators import fact as facts
 from starhouse.operators.joins import point_in_time_join as pit_join
 from starhouse.operators.keys import new_keys
+from starhouse.plans.build import replay_resumable
 from starhouse.plans.star import Star
+from starhouse.session import reliable_checkpoint
 from starhouse.sources import extracts, tables
 from starhouse.sources.layers import Layers
 from starhouse.sources.staging import (dedupe_deliveries as dedupe, drop_columns as drop,
@@ -27,19 +31,9 @@ from starhouse.sources.staging import (dedupe_deliveries as dedupe, drop_columns
 SPLIT_AT = dt.datetime(2023, 7, 1)
 
 
-def _job_name(kind: str, spark: SparkSession, base_dir: str, table: str, batch_col: str) -> str:
-    """Progress-log name of a resumable job over one input.
-
-    It depends on the input folder, the library version and the input's row
-    count and latest batch, so a changed input or library starts afresh
-    instead of resuming someone else's progress.
-    """
-    import hashlib
-    from starhouse import __version__
-    rows, latest = tables.read_table(spark, base_dir, table).agg(
-        F.count(F.lit(1)), F.max(batch_col)).first()
-    ident = f"{base_dir}|{__version__}|{rows}|{latest}"
-    return f"{kind}_{hashlib.sha1(ident.encode()).hexdigest()[:12]}"
+def _job_name(kind: str, base_dir: str) -> str:
+    """Progress-log name of a resumable job over one input folder and library version."""
+    return f"{kind}_{hashlib.sha1(f'{base_dir}|{__version__}'.encode()).hexdigest()[:12]}"
 
 
 # --- staging -----------------------------------------------------------------
@@ -210,22 +204,21 @@ def current_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def replay_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Customer history rebuilt from the first batch and every later monthly batch.
+    """Customer history rebuilt from the first batch and every later monthly batch; a stopped run resumes."""
+    return replay_resumable(Layers(spark), Star(spark, base_dir).staged, history.CUSTOMER,
+                            _job_name("replay_customer", base_dir))
 
-    Progress is kept every 20 monthly batches, so a stopped replay resumes there.
-    """
-    from starhouse.plans.build import replay_resumable
+
+def replay_customer_history_chunked(spark: SparkSession, base_dir: str, batches: int = 12) -> DataFrame:
+    """The same customer history saved after every ``batches`` monthly batches (by default a year)."""
     return replay_resumable(Layers(spark), Star(spark, base_dir).staged, history.CUSTOMER,
-                            _job_name("replay_customer", spark, base_dir, tables.ORDER_LINES,
-                                      "extracted_at"))
+                            _job_name("replay_customer_chunked", base_dir), chunk=batches)
 
 
 def replay_product_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Product history rebuilt from the first batch and every later monthly batch, resumable."""
-    from starhouse.plans.build import replay_resumable
+    """Product history rebuilt from the first batch and every later monthly batch; a stopped run resumes."""
     return replay_resumable(Layers(spark), Star(spark, base_dir).staged, history.PRODUCT,
-                            _job_name("replay_product", spark, base_dir, tables.ORDER_LINES,
-                                      "extracted_at"))
+                            _job_name("replay_product", base_dir))
 
 
 def check_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -287,7 +280,6 @@ def fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def fact_orders_rebuilt(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact table bound to customer and product histories replayed from the batches."""
     from starhouse.plans.build import replayed_history
-    from starhouse.session import reliable_checkpoint
     base = Star(spark, base_dir)
     star = Star(spark, base_dir,
                 customers=reliable_checkpoint(replayed_history(base.staged, history.CUSTOMER)),
@@ -409,6 +401,28 @@ def revenue_by_product_version(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.revenue_by_product_version(star.fact(), star.products)
 
 
+def late_rate_trend_by_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly late rate per shipping mode with its change against the previous week."""
+    star = Star(spark, base_dir)
+    return trends.late_rate_trend_by_mode(star.fact(), star.shipping)
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again, and what they spend."""
+    star = Star(spark, base_dir)
+    return trends.customer_retention(star.fact(), star.customers)
+
+
+def revenue_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late and repeated deliveries changed each order month's revenue and profit."""
+    return trends.revenue_restatements(Star(spark, base_dir).staged)
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product pairs that share orders, with their lift."""
+    return trends.products_bought_together(tables.order_lines(spark, base_dir))
+
+
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.late_arrivals(Star(spark, base_dir).staged)
 
@@ -435,7 +449,7 @@ def check_primary_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, base_dir: str) -> DataFrame:
     star = Star(spark, base_dir)
-    return quality.check_foreign_key(star.fact(), [
+    return quality.check_foreign_key(reliable_checkpoint(star.fact()), [
         ("date", "date_id", star.dates, "date_id"),
         ("geography", "geography_id", star.geography, "geography_id"),
         ("shipping", "shipping_id", star.shipping, "shipping_id"),
@@ -480,7 +494,7 @@ def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recompute and replace the three marts; one row per mart with its row count."""
     from starhouse.plans.build import build_marts, publish_marts
     star = Star(spark, base_dir)
-    built = build_marts(star.fact(), star.dates, star.geography, star.shipping, star.products)
+    built = build_marts(reliable_checkpoint(star.fact()), star.dates, star.geography, star.shipping, star.products)
     return publish_marts(Layers(spark), built)
 
 
@@ -497,7 +511,7 @@ def apply_weekly_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     from starhouse.plans.incremental import apply_weekly_delivery as apply
     return apply(Layers(spark), tables.order_extracts(spark, base_dir),
                  tables.customer_versions(spark, base_dir), tables.product_versions(spark, base_dir),
-                 job=_job_name("weekly_delivery", spark, base_dir, tables.ORDER_EXTRACTS, "received_at"))
+                 job=_job_name("weekly_delivery", base_dir))
 
 
 def apply_all_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -505,7 +519,7 @@ def apply_all_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     from starhouse.plans.incremental import apply_all_deliveries as apply
     return apply(Layers(spark), tables.order_extracts(spark, base_dir),
                  tables.customer_versions(spark, base_dir),
-                 job=_job_name("all_deliveries", spark, base_dir, tables.ORDER_EXTRACTS, "received_at"))
+                 job=_job_name("all_deliveries", base_dir))
 
 
 # --- approximate statistics and model ----------------------------------------------

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.functions.timestamps import wall_clock
 from starhouse.operators import dimensions as dims
 from starhouse.operators.fact import fact_orders
 from starhouse.operators.joins import sized_broadcast
@@ -77,4 +78,4 @@ class Star:
 
     def batch_rows(self, extracted_at: dt.datetime) -> DataFrame:
         """Staged rows delivered by one batch."""
-        return self.staged.where(F.col("extracted_at") == F.lit(extracted_at))
+        return self.staged.where(F.col("extracted_at") == wall_clock(extracted_at))

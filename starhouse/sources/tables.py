@@ -10,9 +10,14 @@ CUSTOMER_VERSIONS = "customer_versions"
 PRODUCT_VERSIONS = "product_versions"
 
 
+def path(base_dir: str, name: str) -> str:
+    """Where a table's Parquet data lies."""
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``{base_dir}/{name}.parquet``; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read a table by name; Catalyst prunes columns and pushes filters."""
+    return spark.read.parquet(path(base_dir, name))
 
 
 def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
