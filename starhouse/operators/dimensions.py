@@ -51,9 +51,12 @@ def dim_shipping(staged: DataFrame) -> DataFrame:
     """Distinct shipping tuples with delay_days = real minus scheduled days."""
     tuples = staged.select(*SHIPPING_COLUMNS).distinct()
     keyed = assign_keys(tuples, list(SHIPPING_COLUMNS), "shipping_id")
-    return keyed.select(
-        "shipping_id", *SHIPPING_COLUMNS,
-        (F.col("days_for_shipping_real") - F.col("days_for_shipment_scheduled")).alias("delay_days"))
+    return with_delay(keyed.select("shipping_id", *SHIPPING_COLUMNS))
+
+
+def with_delay(rows: DataFrame) -> DataFrame:
+    """``rows`` with delay_days, the real minus the scheduled shipping days."""
+    return rows.withColumn("delay_days", F.col("days_for_shipping_real") - F.col("days_for_shipment_scheduled"))
 
 
 def first_batch(staged: DataFrame, batch_col: str = "extracted_at") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,15 @@ def _coordinates(rows: DataFrame, pick) -> DataFrame:
                          F.col("_c.longitude").alias("longitude"))
 
 
+def extend_lookup(known: DataFrame, rows: DataFrame, key: str, key_order: Sequence[str]) -> DataFrame:
+    """``known`` with the new tuples of ``rows`` numbered after its largest key, in ``key_order``; its own keys stay."""
+    old = known.select(*[F.col(c).alias(f"_k_{c}") for c in key_order])
+    fresh = rows.select(*key_order).distinct().join(
+        old, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in key_order], "left_anti")
+    numbered = assign_keys(fresh, list(key_order), key, start=max_key(known, key))
+    return known.unionByName(numbered.select(*known.columns))
+
+
 def scd1_merge(base: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge batch coordinates into a keyed location dimension.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.timestamps import wall_clock
@@ -137,6 +137,14 @@ def build_warehouse(layers: Layers, order_lines: DataFrame) -> DataFrame:
     return quality.row_counts(published)
 
 
+def batch_marks(staged: DataFrame, columns: list[Column], batch_col: str = "extracted_at") -> dict[dt.datetime, str]:
+    """Every batch, oldest first, with a fingerprint of its rows and of all batches before it."""
+    # One short row per batch, not per order line.
+    found = (staged.groupBy(batch_col).agg(content_hash(columns).alias("mark"))
+             .where(F.col(batch_col).isNotNull()).orderBy(batch_col).collect())
+    return dict(zip([r[0] for r in found], chain([f"{r[0]}|{r.mark}" for r in found])))
+
+
 REPLAY_LOG_SCHEMA = "number int, last_batch timestamp_ntz, input_mark string, dim_path string, applied_at timestamp"
 
 
@@ -157,11 +165,8 @@ def replay_resumable(layers: Layers, staged: DataFrame, spec: history.VersionSpe
     name = f"{job}_dim"
     inputs = [F.col(spec.source_key), F.col("order_date_dateorders"), F.col("order_item_id"),
               *spec.attributes().values()]
-    # One short row per batch, not per order line.
-    found = (staged.groupBy(batch_col).agg(content_hash(inputs).alias("mark"))
-             .where(F.col(batch_col).isNotNull()).orderBy(batch_col).collect())
-    batches = [r[0] for r in found]
-    marks = dict(zip(batches, chain([f"{r[0]}|{r.mark}" for r in found])))
+    marks = batch_marks(staged, inputs, batch_col)
+    batches = list(marks)
     log = read_log(layers.spark, log_path, REPLAY_LOG_SCHEMA)
     usable = [e for e in log if marks.get(e.last_batch) == e.input_mark]
     number = max((e.number for e in log), default=-1) + 1

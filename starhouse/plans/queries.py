@@ -287,6 +287,12 @@ def fact_orders_rebuilt(spark: SparkSession, base_dir: str) -> DataFrame:
     return star.fact()
 
 
+def fact_orders_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored fact table after loading the latest monthly batch into it; earlier facts are not bound again."""
+    from starhouse.plans.monthly import load_monthly_batches
+    return load_monthly_batches(Layers(spark), Star(spark, base_dir).staged, _job_name("monthly_fact", base_dir))
+
+
 def attributes_at_order_time(spark: SparkSession, base_dir: str) -> DataFrame:
     star = Star(spark, base_dir)
     return analytics.attributes_at_order_time(star.fact(), star.customers)
@@ -522,6 +528,15 @@ def apply_all_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
                  job=_job_name("all_deliveries", base_dir))
 
 
+def recover_unbound_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that a full build left out because their customer or product came later, added to its fact."""
+    from starhouse.plans.build import build_warehouse as build
+    from starhouse.plans.monthly import recover_unbound_lines as recover
+    layers = Layers(spark)
+    build(layers, tables.order_lines(spark, base_dir))
+    return recover(layers)
+
+
 # --- approximate statistics and model ----------------------------------------------
 
 def approx_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -548,3 +563,10 @@ def late_risk_model(spark: SparkSession, base_dir: str, split_at: dt.datetime =
     lines = latest_deliveries(Star(spark, base_dir).staged, columns=MODEL_INPUTS)
     _, scored = train_and_score(lines, split_at, model_path=path)
     return scored.select("order_item_id", "late_probability")
+
+
+def forecast_demand(spark: SparkSession, base_dir: str,
+                    known_until: dt.datetime = dt.datetime(2023, 7, 1, 2, 15)) -> DataFrame:
+    """Expected units of every product in the six months after the batch of ``known_until``."""
+    from starhouse.operators.forecast import forecast_demand as forecast
+    return forecast(tables.order_lines(spark, base_dir), known_until)

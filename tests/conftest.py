@@ -10,11 +10,10 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from starhouse.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from starhouse.session import build_session
     scratch = tempfile.mkdtemp(prefix="run-tests-")
     session = build_session("starhouse-tests", master="local[4]", shuffle_partitions=4,
                             extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
