@@ -1,8 +1,10 @@
 """Approximate nearest neighbours by cosine: an NN-descent graph and greedy search on it.
 
-The graph starts from neighbours found inside random hyperplane cells. Each round
-then joins the neighbours of every node with one another, since a neighbour of a
-neighbour is likely to be one too. A query starts at its own node, or at the
+The graph starts from neighbours found inside random cells. Each round then joins
+the neighbours of every node with one another, since a neighbour of a neighbour is
+likely to be one too. How many rounds it takes depends on the number of vectors and
+on their structure, so the graph is compared with the exact neighbours of a sample
+and grows until it holds enough of them. A query starts at its own node, or at the
 nodes given for it, and goes on from the best nodes it has seen.
 """
 
@@ -21,10 +23,17 @@ from starhouse.session import reliable_checkpoint
 NEIGHBOURS = 32
 #: Cells hold about so many vectors; fuller ones are split at random.
 CELL_VECTORS = 4096
+#: Divisions into cells that one step adds.
 CELL_ROUNDS = 14
+#: Centres that a vector is compared with at once; more cells take a combination of centres.
+CENTRE_BITS = 10
 #: Neighbours of each node, in either direction, that one descent round joins.
 JOINED = 8
-DESCENT_ROUNDS = 2
+#: The graph grows until it holds this share of the sample's nearest neighbours.
+WANTED_RECALL = 0.95
+SAMPLED = 512
+#: A step that raises the recall by less is followed by new cells, another one by a descent round.
+LEAST_GAIN = 0.01
 #: Nodes that a query keeps, and expands in one hop.
 BEAM = 64
 EXPANDED = 24
@@ -90,21 +99,35 @@ def _merge(lists: DataFrame, k: int) -> DataFrame:
     return lists.groupBy("id").agg(F.collect_list("near").alias("parts")).select("id", merge("parts").alias("near"))
 
 
-def _in_cells(vectors: DataFrame, count: int) -> DataFrame:
-    bits = max(0, round(log2(max(1, count) / CELL_VECTORS)))
+def _sample(vectors: DataFrame, n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and units of n vectors, the same ones for the same seed."""
+    rows = vectors.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(n).toArrow()
+    return rows["id"].to_numpy(), _matrix(rows["unit"])
+
+
+def _in_cells(vectors: DataFrame, bits: int, first: int) -> DataFrame:
+    """Neighbours inside 2 ** bits cells, for CELL_ROUNDS divisions numbered from ``first``.
+
+    A cell holds the vectors that are nearest to one of some sampled vectors, so
+    dense regions have more cells.
+    """
+    levels = max(1, -(-bits // CENTRE_BITS))
+    widths = [1 << (bits + level) // levels for level in range(levels)] if bits else []
+    rounds = CELL_ROUNDS if bits else 1
+    centres = _sample(vectors, rounds * sum(widths), first)[1] if bits else None
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            units = _matrix(batch.column("unit"))
-            if planes is None:
-                planes = np.random.default_rng(3).standard_normal((CELL_ROUNDS, units.shape[1], max(1, bits))).astype(np.float32)
-            for number in range(CELL_ROUNDS if bits else 1):
-                side = (units @ planes[number] > 0) @ (1 << np.arange(max(1, bits))) if bits else np.zeros(len(units), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(side + (number << 40)), batch.column("id"), batch.column("unit")],
-                                                 ["cell", "id", "unit"])
+            units, at = _matrix(batch.column("unit")), 0
+            for number in range(first, first + rounds):
+                cell = np.full(len(units), number, np.int64)
+                for width in widths:
+                    cell = cell * width + (units @ shared.value[at:at + width].T).argmax(axis=1)
+                    at += width
+                yield pa.RecordBatch.from_arrays([pa.array(cell), batch.column("id"), batch.column("unit")], ["cell", "id", "unit"])
 
     placed = vectors.mapInArrow(place, "cell long, id long, unit binary")
     parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_VECTORS)).alias("parts")).filter("parts > 1")
@@ -157,6 +180,54 @@ def _descend(vectors: DataFrame, near: DataFrame) -> DataFrame:
             .agg(F.collect_list(F.struct("to", "unit")).alias("members")).select("members").mapInArrow(run, _LISTS))
 
 
+def _nearest_of_sample(vectors: DataFrame, k: int) -> dict[int, float]:
+    """For some ids the similarity of their k-th nearest other vector, from all vectors."""
+    ids, units = _sample(vectors, SAMPLED, -1)
+    shared = vectors.sparkSession.sparkContext.broadcast((ids, units))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, units = shared.value
+        best = np.full((len(ids), k), -2, np.float32)
+        for batch in batches:
+            for part in (batch.slice(at, 4096) for at in range(0, batch.num_rows, 4096)):
+                sims = units @ _matrix(part.column("unit")).T
+                sims[ids[:, None] == part.column("id").to_numpy()] = -2
+                best = -np.partition(-np.concatenate([best, sims], axis=1), k - 1, axis=1)[:, :k]
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, k)), pa.array(best.ravel())], ["id", "sim"])
+
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("sim")))
+    rows = vectors.mapInArrow(run, "id long, sim float").withColumn("place", place).filter(F.col("place") == k)
+    return {r["id"]: r["sim"] for r in rows.collect()}  # SAMPLED rows
+
+
+def _recall(near: DataFrame, nearest: dict[int, float], k: int) -> float:
+    """The share of the sample's k nearest neighbours that their lists hold; equally near ones count alike."""
+    rows = near.filter(F.col("id").isin(list(nearest))).collect()
+    found = sum(int((np.frombuffer(r["near"], _ROW)["sim"][:k] >= nearest[r["id"]] - 1e-5).sum()) for r in rows)
+    return found / (k * len(nearest))
+
+
+def _grow(vectors: DataFrame, k: int) -> DataFrame:
+    """The neighbours of every node: exact ones if one cell holds all, else with WANTED_RECALL."""
+    bits = max(0, round(log2(max(1, vectors.count()) / CELL_VECTORS)))
+    near = reliable_checkpoint(_merge(_in_cells(vectors, bits, 0), NEIGHBOURS))
+    if not bits:
+        return near
+    nearest, rounds, gain = _nearest_of_sample(vectors, k), CELL_ROUNDS, 1.0
+    recall = _recall(near, nearest, k)
+    while True:
+        if gain >= LEAST_GAIN:
+            found = _descend(vectors, near)
+        else:
+            found = _in_cells(vectors, bits, rounds)
+            rounds += CELL_ROUNDS
+        near = reliable_checkpoint(_merge(near.unionByName(found), NEIGHBOURS))
+        before, recall = recall, _recall(near, nearest, k)
+        gain = recall - before
+        if recall >= WANTED_RECALL:
+            return near
+
+
 def build_graph(vectors: DataFrame, k: int = 5) -> Graph:
     """Index all usable rows of ``vectors`` (vec_id, embedding) for searches of up to ``k`` neighbours.
 
@@ -180,10 +251,7 @@ def build_graph(vectors: DataFrame, k: int = 5) -> Graph:
             yield pa.array([x.tobytes() for x in _units(column).astype(np.float16)] if len(column) else [], pa.binary())
 
     units = reliable_checkpoint(members.filter("id = vec_id").dropDuplicates(["id"]).select("id", unit("embedding").alias("unit")))
-    near = reliable_checkpoint(_merge(_in_cells(units, units.count()), NEIGHBOURS))
-    for _ in range(DESCENT_ROUNDS):
-        near = reliable_checkpoint(_merge(near.unionByName(_descend(units, near)), NEIGHBOURS))
-    return Graph(units, near, members)
+    return Graph(units, _grow(units, k), members)
 
 
 def _hop(graph: Graph, beams: DataFrame, hop: int) -> DataFrame:

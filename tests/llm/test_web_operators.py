@@ -68,6 +68,16 @@ def test_graph_search_recall_copies_and_odd_vectors(spark):
     assert nn_descent.search(nn_descent.build_graph(table.limit(0)), table).count() == 0
 
 
+def test_graph_keeps_its_recall_with_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "CELL_VECTORS", 128)
+    vectors = np.random.default_rng(5).standard_normal((6000, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    near = {r.id: np.frombuffer(r.near, nn_descent._ROW)["id"][:5] for r in nn_descent.build_graph(table).near.collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = np.argsort(-(unit[::10] @ unit.T), axis=1)[:, 1:6]
+    assert np.mean([np.isin(near[10 * i], nearest[i]).mean() for i in range(600)]) >= 0.9
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_pipeline_stages_keep_the_columns(spark, data_dir, scratch_dir, empty):
     base = f"{data_dir}/sf0.001"
