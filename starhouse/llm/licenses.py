@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 #: Spellings that count as equal, as (pattern, replacement) over lower-case text.
@@ -13,7 +16,14 @@ EQUIVALENT_SPELLINGS = [
 #: Lines that name a copyright holder, which differ between copies of one license.
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright[ \t]+(?:\(c\)|©|[0-9<\[{])|\(c\)[ \t]|©|all rights reserved)[^\n]*$"
 
-#: License texts and the notices that name a license in one line.
+#: Titles that copies of short licenses have above the text.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "BSD-2-Clause": ["The BSD 2-Clause License", "Simplified BSD License", "BSD License"],
+    "BSD-3-Clause": ["The BSD 3-Clause License", "New BSD License", "BSD License"],
+}
+#: Short license texts and the notices that name a license in one line; longer texts are files of license_texts.
 KNOWN_TEXTS = [
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -44,9 +54,22 @@ THIS SOFTWARE."""),
 ]
 
 
+def _usual_copies(license_id: str, text: str) -> set[str]:
+    """A whole license text as it is found: with and without title, appendix and numbers of its conditions."""
+    title, _, body = text.strip().partition("\n\n")
+    bodies = {body} | {body[:end.end()] for end in re.finditer("END OF TERMS AND CONDITIONS", body)}
+    if license_id.startswith("BSD"):
+        bodies |= {re.sub(r"(?m)^\d\. ", "", x) for x in bodies}
+    return bodies | {f"{t}\n\n{x}" for x in bodies for t in [title, *TITLES.get(license_id, [])]}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in table of license_id and text; add rows to look for more."""
-    return spark.createDataFrame(KNOWN_TEXTS, "license_id string, text string")
+    rows = KNOWN_TEXTS + [(name, f"{title}\n\n{text}") for name, text in KNOWN_TEXTS if "\n" in text for title in TITLES[name]]
+    for file in files("starhouse.llm").joinpath("license_texts").iterdir():
+        name = file.name.removesuffix(".txt").removesuffix(".regents")
+        rows += [(name, copy) for copy in sorted(_usual_copies(name, file.read_text("utf-8")))]
+    return spark.createDataFrame(rows, "license_id string, text string")
 
 
 def canonical_text(text: Column) -> Column:
