@@ -7,7 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starhouse.llm import bpe, decontaminate, jaccard_join, lattice, licenses, nn_descent, packing, quality, url_rules, warc
+from starhouse.llm import (bpe, decontaminate, exact_copies as copies, jaccard_join, lattice, licenses, nn_descent, packing, phrases,
+                           quality, url_rules, warc)
 from starhouse.session import checkpoint_dir
 from starhouse.sources.tables import read_table
 
@@ -92,3 +93,13 @@ def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = lattice.train(docs.filter(~held_out | held_out.isNull()), path)
     return lattice.score(docs, model).withColumn("held_out", held_out)
+
+
+def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The document that stays for each document, where texts are equal but for blanks."""
+    return copies.find_copies(read_table(spark, base_dir, "documents"))
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases.find_phrases(read_table(spark, base_dir, "documents"))
