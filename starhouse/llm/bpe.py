@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding by replaying merges over all words at once.
 
 Texts are split by the vocabulary's pattern on the JVM. The distinct words of a
-block of documents are then encoded together: an inverted index leads from each
+block of documents, without those that blocks just before it had, are encoded together: an inverted index leads from each
 mergeable pair of tokens to its positions in all words, merges are applied in
 rank order to all their positions, and only the pairs beside a merged position
 are looked up again. Documents take the ids of their words from that result.
@@ -24,7 +24,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 #: and ++ only saves backtracking.
 SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
 #: Bytes of text whose words are encoded together.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
+#: Distinct words whose ids a task keeps for its next block.
+KEPT_WORDS = 200_000
 _NONE = np.int64(1 << 40)
 
 
@@ -171,46 +173,84 @@ def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def encode_texts(split: pa.ListArray, vocabulary: Vocabulary) -> Iterator[pa.Array]:
-    """Ids of texts given as lists of words, in parts of about BLOCK_BYTES; little-endian unsigned 32-bit integers."""
-    bounds = split.offsets.to_numpy().astype(np.int64)
-    words = split.values
-    sizes = words.cast(pa.large_string()).buffers()[1]
-    at = np.frombuffer(sizes, np.int64)[bounds]
+class WordEncoder:
+    """Encodes words block by block and keeps the ids of the words met last, so that blocks share them."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[bytes, int] = {}
+        self.ids, self.bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one after another, and the offsets of each word's ids."""
+        if len(self.places) > KEPT_WORDS:
+            self._forget()
+        block, places, known = pc.dictionary_encode(words), self.places, len(self.places)
+        distinct = block.dictionary.cast(pa.binary()).to_pylist()
+        at = np.array([places.setdefault(w, len(places)) for w in distinct], np.int64)
+        ids, offsets = replay_merges([w for w, i in zip(distinct, at.tolist(), strict=True) if i >= known], self.vocabulary)
+        self.ids, self.bounds = np.append(self.ids, ids), np.append(self.bounds, self.bounds[-1] + offsets[1:])
+        use = at[block.indices.to_numpy(zero_copy_only=False)]
+        return _gather(self.ids, self.bounds[use], np.diff(self.bounds)[use])
+
+
+def encode_texts(split: pa.ListArray, encoder: WordEncoder) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Texts given as lists of words, in parts of about BLOCK_BYTES: their ids, and the offsets of each text's ids."""
+    bounds, words = split.offsets.to_numpy().astype(np.int64), split.values
+    at = np.frombuffer(words.buffers()[1], np.int32)[words.offset + bounds] if len(words) else bounds
     row = 0
     while row < len(split):
         end = min(len(split), max(row + 1, int(np.searchsorted(at, at[row] + BLOCK_BYTES, "right")) - 1))
-        block = pc.dictionary_encode(words.slice(bounds[row], bounds[end] - bounds[row]))
-        ids, offsets = replay_merges(block.dictionary.cast(pa.binary()).to_pylist(), vocabulary)
-        use = block.indices.to_numpy(zero_copy_only=False)
-        flat, ends = _gather(ids, offsets[use], np.diff(offsets)[use])
-        yield _binary(flat, ends[bounds[row:end + 1] - bounds[row]])
+        ids, ends = encoder.encode(words.slice(bounds[row], bounds[end] - bounds[row]))
+        yield ids, ends[bounds[row:end + 1] - bounds[row]]
         row = end
 
 
+def decode_ids(ids: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> pa.Array:
+    """The bytes that ids stand for, as one value for each stretch between two bounds."""
+    data, ends = _gather(vocabulary.data, vocabulary.starts[ids], vocabulary.lengths[ids])
+    return _binary(data, ends[bounds]).cast(pa.binary())
+
+
 def split_words(text: Column | str) -> Column:
     """The words of a text by the vocabulary's pattern; null counts as empty."""
     text = F.col(text) if isinstance(text, str) else text
     return F.regexp_extract_all(F.coalesce(text.cast("string"), F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "token_ids",
+           decoded: str | None = None) -> DataFrame:
     """``docs`` with ``text`` replaced by its token ids as binary: little-endian unsigned 32-bit integers.
 
-    Special tokens are never made: their spelling in a text is ordinary text. Null
-    and empty texts give empty ids. Rows are independent, so repeated rows and null
-    keys need no care; the vocabulary is broadcast, its size is fixed.
+    ``decoded`` names a further column for the bytes that these ids stand for, made in
+    the same pass. Special tokens are never made: their spelling in a text is ordinary
+    text. Null and empty texts give empty ids. Rows are independent, so repeated rows
+    and null keys need no care. Columns named like the new ones are replaced, all
+    others stay. The vocabulary is broadcast, its size is fixed.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    names = [into] + ([decoded] if decoded else [])
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<ids: binary, bytes: binary>" if decoded else "struct<ids: binary>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = WordEncoder(shared.value)
         for split in batches:
-            for part in encode_texts(split, shared.value):
-                yield part.cast(pa.binary())
+            for ids, bounds in encode_texts(split, encoder):
+                columns = [_binary(ids, bounds).cast(pa.binary())]
+                if decoded:
+                    columns.append(decode_ids(ids, bounds, shared.value))
+                yield pa.StructArray.from_arrays(columns, ["ids", "bytes"][:len(columns)])
 
-    others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, into)]
-    return docs.select(*others, split_words(docs[text]).alias("_words")).select(*others, run("_words").alias(into))
+    others = [docs[f"`{c}`"] for c in docs.columns if c not in (text, *names)]
+    both = "_both"
+    while both in docs.columns:
+        both += "_"
+    return docs.select(*others, run(split_words(docs[text])).alias(both)).select(
+        *[F.col(f"`{c}`") for c in docs.columns if c not in (text, *names)],
+        *[F.col(f"{both}.{field}").alias(name) for field, name in zip(("ids", "bytes"), names, strict=False)])
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
@@ -227,9 +267,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", into
             row = 0
             while row < len(column):
                 end = min(len(column), max(row + 1, int(np.searchsorted(bounds, bounds[row] + BLOCK_BYTES // 4, "right")) - 1))
-                mine = data[bounds[row]:bounds[end]]
-                flat, ends = _gather(v.data, v.starts[mine], v.lengths[mine])
-                yield _binary(flat, ends[bounds[row:end + 1] - bounds[row]]).cast(pa.binary())
+                yield decode_ids(data[bounds[row]:bounds[end]], bounds[row:end + 1] - bounds[row], v)
                 row = end
 
     return docs.withColumn(into, run(docs[ids]))

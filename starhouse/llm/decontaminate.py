@@ -6,24 +6,29 @@ two), and for each size M documents are read in windows of 2M shingles that
 advance by M: an item that a document holds fills at least a quarter of one
 window. Windows whose MinHash signature meets an item's in any position are
 candidates, and each is verified by the exact share of the item's shingles that
-the whole document holds.
+the whole document holds. Items of few shingles give signatures chance could miss,
+so documents are searched for each of their shingles itself.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from starhouse.llm.row_keys import drop_by_key
 from starhouse.llm.shingles import WordHasher, shingle_hashes, shingle_sets
 
 #: Positions of a signature. A window holding 80 % of an item is missed with a chance below 2e-6.
 PERMUTATIONS = 64
 #: Benchmark text searched for in one pass over the documents; a larger benchmark takes more passes.
 PASS_CHARS = 16_000_000
+#: Items of at most so many shingles are looked up by each of them.
+FEW_SHINGLES = 8
 _LOOKUP_BITS = 16
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
 
@@ -32,13 +37,21 @@ class ItemIndex:
     """MinHash signatures of one pass's benchmark items, by size class."""
 
     def __init__(self, ids: list[int], texts: list[str], width: int):
-        self.width, self.ids, self.sets = width, [], []
-        classes = defaultdict(list)
-        for row, hashes in shingle_sets(pa.array(texts, pa.string()), WordHasher(), width):
-            if len((texts[row] or "").split()) >= width:
-                classes[max(8, 1 << (len(hashes) - 1).bit_length())].append(len(self.ids))
-                self.ids.append(ids[row])
-                self.sets.append(hashes)
+        self.width, self.ids, self.sets, self.widths = width, [], [], []
+        classes, few, hasher = defaultdict(list), defaultdict(lambda: defaultdict(list)), WordHasher()
+        for row, hashes in shingle_sets(pa.array(texts, pa.string()), hasher, width):
+            if not len(hashes):
+                continue
+            item = len(self.ids)
+            self.ids.append(ids[row])
+            self.sets.append(hashes)
+            self.widths.append(min(width, len((texts[row] or "").encode().split())))
+            if len(hashes) > FEW_SHINGLES:
+                classes[1 << (len(hashes) - 1).bit_length()].append(item)
+            else:
+                for value in hashes.tolist():
+                    few[self.widths[-1]][value].append(item)
+        self.few = [(size, np.array(sorted(holders), np.uint64), dict(holders)) for size, holders in sorted(few.items())]
         self.classes = []
         for size, members in sorted(classes.items()):
             signatures = np.array([[(self.sets[i] * f).min() for f in _FACTORS] for i in members])
@@ -54,6 +67,15 @@ class ItemIndex:
     def slot(values: np.ndarray) -> np.ndarray:
         return (values >> np.uint64(20)).astype(np.int64) & ((1 << _LOOKUP_BITS) - 1)
 
+    def short_items(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(row, item, the row's shingles of the item's width) for every item of few shingles that shares one with the row."""
+        for width, values, holders in self.few:
+            hashes, bounds = shingle_hashes(words, offsets, width)
+            at = np.flatnonzero(values[np.searchsorted(values[:-1], hashes)] == hashes)
+            rows = np.searchsorted(bounds, at, "right") - 1
+            for row, item in {(row, item) for row, value in zip(rows.tolist(), hashes[at].tolist(), strict=True) for item in holders[value]}:
+                yield row, item, hashes[bounds[row]:bounds[row + 1]]
+
     def candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
         """(row, item) for every window of the rows' shingles that meets an item's signature."""
         found = set()
@@ -79,8 +101,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
     """Benchmark items that documents hold: doc_id, item_id, shared, item_shingles, containment.
 
     One row per document row and item of which the document has at least
-    ``containment`` of the distinct ``width``-word shingles. Items shorter than
-    ``width`` words cannot be told from chance and are not searched for. Null or
+    ``containment`` of the distinct ``width``-word shingles. An item of fewer words is
+    one shingle of its own length, found wherever its words stand together. Null or
     empty texts hold nothing; a null doc_id or item_id is returned as it is; equal
     rows of ``benchmark`` count once. Other columns are ignored.
     """
@@ -101,9 +123,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
                     filled = np.flatnonzero(np.diff(bounds))
                     if not len(filled) or not items.ids:
                         continue
-                    for i, item in items.candidates(hashes, np.append(bounds[filled], bounds[-1])):
-                        mine, wanted = filled[i], items.sets[item]
-                        shared = int(np.isin(wanted, hashes[bounds[mine]:bounds[mine + 1]]).sum())
+                    long = ((filled[i], item, hashes[bounds[filled[i]]:bounds[filled[i] + 1]])
+                            for i, item in items.candidates(hashes, np.append(bounds[filled], bounds[-1])))
+                    for mine, item, held in chain(items.short_items(words, offsets), long):
+                        wanted = items.sets[item]
+                        shared = int(np.isin(wanted, held).sum())
                         if shared >= containment * len(wanted) - 1e-9:
                             found.append((row + int(mine), items.ids[item], shared, len(wanted), shared / len(wanted)))
                 columns = list(zip(*found, strict=True)) or [()] * 5
@@ -124,6 +148,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8, width: int = 5) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item. Rows without doc_id stay."""
-    leaking = find_leaks(docs, benchmark, containment, width).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that hold a benchmark item.
+
+    All columns are kept. Rows without doc_id, or with one that other rows share, are
+    searched as documents of their own; equal ones stay once.
+    """
+    return drop_by_key(docs, lambda rows: find_leaks(rows, benchmark, containment, width))

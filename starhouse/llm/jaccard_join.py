@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from starhouse.llm.components import connected_components
+from starhouse.llm.row_keys import drop_by_key
 from starhouse.llm.shingles import WordHasher, mix, shingle_sets
 from starhouse.session import reliable_checkpoint
 
@@ -334,9 +335,9 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
 
 
 def keep_one_per_group(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """``docs`` without near duplicates: of each group of linked documents, the smallest doc_id stays.
+    """``docs`` without near duplicates: of each group of linked documents, the one with the smallest doc_id stays.
 
-    All columns are kept. Documents without shingles or doc_id stay.
+    All columns are kept. Documents without shingles stay. Rows without doc_id, or with
+    one that other rows share, are compared as documents of their own; equal ones stay once.
     """
-    others = (jaccard_components(docs, percent, width).filter("component_id != doc_id").select("doc_id").distinct())
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return drop_by_key(docs, lambda rows: jaccard_components(rows, percent, width).filter("component_id != doc_id"))

@@ -51,9 +51,8 @@ def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as digests."""
-    vocabulary = _vocabulary()
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    both = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    both = bpe.encode(docs, _vocabulary(), decoded="decoded")
     return both.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
