@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starhouse.llm import bpe, decontaminate, jaccard_join, quality
 from starhouse.session import checkpoint_dir
@@ -18,23 +18,30 @@ from starhouse.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that the quality ranking puts above its cut, learned from the labelled ones among them."""
+    """Documents that the quality ranking puts above its cut, learned from the labelled ones among them.
+
+    Null and empty texts are scored as well; repeated rows and rows without doc_id are judged each.
+    """
     model = quality.train_quality(docs, read_table(spark, base_dir, "labels"))
-    return quality.score_quality(docs, model).filter(f"quality_score >= {quality.CUT_SCORE}").select(docs.columns)
+    scored = quality.score_quality(docs.select(F.struct([F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text"), model)
+    return scored.filter(F.col("quality_score") >= quality.CUT_SCORE).select("row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates.
+
+    Null and empty texts stay. Rows without a doc_id of their own are compared too; repeated rows stay once.
+    """
     return jaccard_join.keep_one_per_group(docs)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without benchmark items."""
+    """Documents without benchmark items. Null and empty texts stay; rows without a doc_id of their own are searched too."""
     return decontaminate.drop_leaking(docs, read_table(spark, base_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents' columns with token ids in place of the text."""
+    """The documents' columns with token ids in place of the text (null: none); a column token_ids is replaced."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return bpe.encode(docs, bpe.read_vocabulary(path))
 
