@@ -95,14 +95,18 @@ FACT_INPUTS = ("order_id", "customer_id", "product_card_id", "order_date_dateord
                *GEOGRAPHY_COLUMNS, *SHIPPING_COLUMNS, *[m[1] for m in MEASURES])
 
 
-def bindable_lines(staged: DataFrame) -> DataFrame:
-    """Latest delivery of each line that has a customer, a product and an order date."""
-    lines = latest_deliveries(staged, columns=FACT_INPUTS)
+def bindable(lines: DataFrame) -> DataFrame:
+    """The lines that have a customer, a product and an order date, with their order day."""
     return (lines.where(F.col("customer_id").isNotNull() & F.col("product_card_id").isNotNull()
                         & F.col("order_date_dateorders").isNotNull())
             .withColumn("_order_day", F.to_date("order_date_dateorders")))
 
 
+def bindable_lines(staged: DataFrame) -> DataFrame:
+    """Latest delivery of each line that has a customer, a product and an order date."""
+    return bindable(latest_deliveries(staged, columns=FACT_INPUTS))
+
+
 def fact_orders(staged: DataFrame, customers: DataFrame, products: DataFrame,
                 geography: DataFrame, shipping: DataFrame, literal_geography: bool = False,
                 customer_rows: int | None = None, product_rows: int | None = None) -> DataFrame:
@@ -115,7 +119,14 @@ def fact_orders(staged: DataFrame, customers: DataFrame, products: DataFrame,
     made on the dimension, before the join. ``customer_rows`` and
     ``product_rows`` are known size bounds that allow a broadcast join.
     """
-    lines = bindable_lines(staged)
+    return bind_lines(bindable_lines(staged), customers, products, geography, shipping, literal_geography,
+                      customer_rows, product_rows)
+
+
+def bind_lines(lines: DataFrame, customers: DataFrame, products: DataFrame, geography: DataFrame, shipping: DataFrame,
+               literal_geography: bool = False, customer_rows: int | None = None,
+               product_rows: int | None = None) -> DataFrame:
+    """Fact rows of ``bindable`` lines, one row per line already."""
     bound = bind_versions(lines, resolve_overlaps(customers, "customer_id", "customer_sk"),
                           "customer_id", "customer_id", "customer_sk", "_order_day", customer_rows)
     bound = bind_versions(bound, resolve_overlaps(products, "product_id", "product_sk"),

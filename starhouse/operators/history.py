@@ -50,14 +50,18 @@ class VersionSpec:
     carried: tuple[str, ...]      # attributes copied into new versions only
     attributes: Callable[[], dict]
     columns: tuple[str, ...]
+    inputs: tuple[str, ...]       # staged columns that the attributes are made of
 
 
 CUSTOMER = VersionSpec("customer_id", "customer_id", "customer_sk",
                        ("segment", "city", "state", "country", "zipcode"), ("customer_name",),
-                       customer_attributes, CUSTOMER_COLUMNS)
+                       customer_attributes, CUSTOMER_COLUMNS,
+                       ("customer_fname", "customer_lname", "customer_segment", "customer_city", "customer_state",
+                        "customer_country", "customer_zipcode"))
 PRODUCT = VersionSpec("product_id", "product_card_id", "product_sk",
                       ("product_name", "category_name", "department_name", "product_price"), (),
-                      product_attributes, PRODUCT_COLUMNS)
+                      product_attributes, PRODUCT_COLUMNS,
+                      ("product_name", "category_name", "department_name", "product_price"))
 
 SEQ = "_batch_seq"
 LOAD = "_load_date"

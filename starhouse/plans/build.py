@@ -5,15 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.timestamps import wall_clock
 from starhouse.operators import dimensions as dims
 from starhouse.operators import history
 from starhouse.sources import extracts
-from starhouse.sources.fingerprints import chain, content_hash
-from starhouse.sources.layers import Layers
+from starhouse.sources.fingerprints import batch_marks
+from starhouse.sources.layers import Layers, Release
+from starhouse.sources.monthly_parts import store_by_month
 from starhouse.sources.staging import stage_history
 
 
@@ -92,64 +93,64 @@ def assert_empty(df: DataFrame, what: str) -> None:
         raise RuntimeError(f"{what} failed: {bad}")
 
 
+def check_star(star: dict[str, DataFrame]) -> None:
+    """Fail on a repeated fact key, a reference to nowhere or a malformed history."""
+    from starhouse.operators import quality
+    assert_empty(quality.check_primary_key(star["fact_orders"], "order_item_id"), "fact key check")
+    assert_empty(quality.check_foreign_key(star["fact_orders"], [
+        ("date", "date_id", star["dim_date"], "date_id"),
+        ("geography", "geography_id", star["dim_geography"], "geography_id"),
+        ("shipping", "shipping_id", star["dim_shipping"], "shipping_id"),
+        ("customer", "customer_sk", star["dim_customer"], "customer_sk"),
+        ("product", "product_sk", star["dim_product"], "product_sk")]), "fact reference check")
+    assert_empty(history.check_history(star["dim_customer"], "customer_id", "customer_sk"), "customer history check")
+    assert_empty(history.check_history(star["dim_product"], "product_id", "product_sk"), "product history check")
+
+
+def write_checked_marts(release: Release, star: dict[str, DataFrame]) -> None:
+    """Check the star, then write its marts into the same release."""
+    check_star(star)
+    built = build_marts(star["fact_orders"], star["dim_date"], star["dim_geography"], star["dim_shipping"], star["dim_product"])
+    for name, df in built.items():
+        release.write(df, "marts", name)
+
+
 def build_warehouse(layers: Layers, order_lines: DataFrame) -> DataFrame:
     """Full rebuild from the history export; returns the row count of every written table.
 
     Order: staging; date, geography and shipping dimensions; customer and
     product histories seeded from the first batch and replayed over every
-    later batch; the fact table; key, reference and history checks; the three
-    marts. Each layer is written as a named table before the next step reads
-    it by name, and a second run replaces every table.
+    later batch; the fact table, stored by order month; key, reference and
+    history checks; the three marts. Each layer is written as a named table
+    before the next step reads it by name. All tables replace the earlier ones
+    together at the end, so a failed check or a stopped run changes nothing.
     """
     from starhouse.operators import fact as facts
     from starhouse.operators import quality
     from starhouse.operators.joins import sized_broadcast
 
-    stg = publish_staging(layers, order_lines)
-    published = {"stg_orders": stg}
-    for name, builder in (("dim_date", dims.dim_date), ("dim_geography", dims.dim_geography),
-                          ("dim_shipping", dims.dim_shipping)):
-        published[name] = layers.publish(builder(stg), "warehouse", name)
-    published["dim_customer"] = layers.publish(replayed_history(stg, history.CUSTOMER),
-                                               "warehouse", "dim_customer")
-    published["dim_product"] = layers.publish(replayed_history(stg, history.PRODUCT),
-                                              "warehouse", "dim_product")
-    customers, products = published["dim_customer"], published["dim_product"]
-    geography, shipping = published["dim_geography"], published["dim_shipping"]
-    fact = facts.fact_orders(stg, customers, products, sized_broadcast(geography),
-                             sized_broadcast(shipping), customer_rows=customers.count(),
-                             product_rows=products.count())
-    published["fact_orders"] = fact = layers.publish(fact, "warehouse", "fact_orders")
-
-    assert_empty(quality.check_primary_key(fact, "order_item_id"), "fact key check")
-    assert_empty(quality.check_foreign_key(fact, [
-        ("date", "date_id", published["dim_date"], "date_id"),
-        ("geography", "geography_id", geography, "geography_id"),
-        ("shipping", "shipping_id", shipping, "shipping_id"),
-        ("customer", "customer_sk", customers, "customer_sk"),
-        ("product", "product_sk", products, "product_sk")]), "fact reference check")
-    assert_empty(history.check_history(customers, "customer_id", "customer_sk"), "customer history check")
-    assert_empty(history.check_history(products, "product_id", "product_sk"), "product history check")
-
-    built = build_marts(fact, published["dim_date"], geography, shipping, products)
-    for name, df in built.items():
-        published[name] = layers.publish(df, "marts", name)
-    return quality.row_counts(published)
-
-
-def batch_marks(staged: DataFrame, columns: list[Column], batch_col: str = "extracted_at") -> dict[dt.datetime, str]:
-    """Every batch, oldest first, with a fingerprint of its rows and of all batches before it."""
-    # One short row per batch, not per order line.
-    found = (staged.groupBy(batch_col).agg(content_hash(columns).alias("mark"))
-             .where(F.col(batch_col).isNotNull()).orderBy(batch_col).collect())
-    return dict(zip([r[0] for r in found], chain([f"{r[0]}|{r.mark}" for r in found])))
+    layers.ensure_layers()
+    release, expected = Release(layers), order_lines.count()
+    stg = release.write(stage_history(order_lines), "staging", "stg_orders")
+    if stg.count() != expected:
+        raise RuntimeError(f"staging.stg_orders holds {stg.count()} rows, the export {expected}")
+    star = {name: release.write(builder(stg), "warehouse", name) for name, builder in (
+        ("dim_date", dims.dim_date), ("dim_geography", dims.dim_geography), ("dim_shipping", dims.dim_shipping))}
+    for name, spec in (("dim_customer", history.CUSTOMER), ("dim_product", history.PRODUCT)):
+        star[name] = release.write(replayed_history(stg, spec), "warehouse", name)
+    fact = facts.fact_orders(stg, star["dim_customer"], star["dim_product"], sized_broadcast(star["dim_geography"]),
+                             sized_broadcast(star["dim_shipping"]), customer_rows=star["dim_customer"].count(),
+                             product_rows=star["dim_product"].count())
+    star["fact_orders"] = release.adopt("warehouse", "fact_orders", store_by_month(layers, fact, "warehouse", "fact_orders"))
+    write_checked_marts(release, star)
+    return quality.row_counts(release.commit())
 
 
 REPLAY_LOG_SCHEMA = "number int, last_batch timestamp_ntz, input_mark string, dim_path string, applied_at timestamp"
 
 
 def replay_resumable(layers: Layers, staged: DataFrame, spec: history.VersionSpec, job: str,
-                     chunk: int = 20, batch_col: str = "extracted_at") -> DataFrame:
+                     chunk: int = 20, batch_col: str = "extracted_at", source: DataFrame | None = None) -> DataFrame:
     """Replay the history batch by batch, saving it every ``chunk`` batches and after the last one.
 
     A saved dimension is logged with a fingerprint of all batch rows behind
@@ -157,15 +158,16 @@ def replay_resumable(layers: Layers, staged: DataFrame, spec: history.VersionSpe
     saved history whose batches are still the same, so a stop loses at most
     the chunk in flight, and corrected or added rows of an applied batch are
     replayed from that batch on. Each chunk is one set-based pass; its size
-    never changes the result, since applying batches composes.
+    never changes the result, since applying batches composes. ``source`` may
+    pass the rows as delivered, of which only new or changed files are then read
+    to find out what has changed.
     """
     if chunk < 1:
         raise ValueError(f"chunk must be at least 1, not {chunk}")
     log_path = f"{layers.root}/warehouse/_replay_log/job={job}"
     name = f"{job}_dim"
-    inputs = [F.col(spec.source_key), F.col("order_date_dateorders"), F.col("order_item_id"),
-              *spec.attributes().values()]
-    marks = batch_marks(staged, inputs, batch_col)
+    marks = batch_marks(staged if source is None else source, [spec.source_key, "order_date_dateorders", "order_item_id", *spec.inputs],
+                        batch_col, f"{layers.root}/warehouse/_file_marks")
     batches = list(marks)
     log = read_log(layers.spark, log_path, REPLAY_LOG_SCHEMA)
     usable = [e for e in log if marks.get(e.last_batch) == e.input_mark]

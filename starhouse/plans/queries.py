@@ -206,19 +206,20 @@ def current_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def replay_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer history rebuilt from the first batch and every later monthly batch; a stopped run resumes."""
     return replay_resumable(Layers(spark), Star(spark, base_dir).staged, history.CUSTOMER,
-                            _job_name("replay_customer", base_dir))
+                            _job_name("replay_customer", base_dir), source=tables.order_lines(spark, base_dir))
 
 
 def replay_customer_history_chunked(spark: SparkSession, base_dir: str, batches: int = 12) -> DataFrame:
     """The same customer history saved after every ``batches`` monthly batches (by default a year)."""
     return replay_resumable(Layers(spark), Star(spark, base_dir).staged, history.CUSTOMER,
-                            _job_name("replay_customer_chunked", base_dir), chunk=batches)
+                            _job_name("replay_customer_chunked", base_dir), chunk=batches,
+                            source=tables.order_lines(spark, base_dir))
 
 
 def replay_product_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product history rebuilt from the first batch and every later monthly batch; a stopped run resumes."""
     return replay_resumable(Layers(spark), Star(spark, base_dir).staged, history.PRODUCT,
-                            _job_name("replay_product", base_dir))
+                            _job_name("replay_product", base_dir), source=tables.order_lines(spark, base_dir))
 
 
 def check_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -290,7 +291,8 @@ def fact_orders_rebuilt(spark: SparkSession, base_dir: str) -> DataFrame:
 def fact_orders_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored fact table after loading the latest monthly batch into it; earlier facts are not bound again."""
     from starhouse.plans.monthly import load_monthly_batches
-    return load_monthly_batches(Layers(spark), Star(spark, base_dir).staged, _job_name("monthly_fact", base_dir))
+    return load_monthly_batches(Layers(spark), Star(spark, base_dir).staged, _job_name("monthly_fact", base_dir),
+                                source=tables.order_lines(spark, base_dir))
 
 
 def attributes_at_order_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -528,6 +530,13 @@ def apply_all_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
                  job=_job_name("all_deliveries", base_dir))
 
 
+def extend_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue after the built warehouse has taken in every raw delivery."""
+    from starhouse.plans.extend import extend_warehouse as extend
+    return extend(Layers(spark), tables.order_lines(spark, base_dir), tables.order_extracts(spark, base_dir),
+                  _job_name("extended", base_dir))
+
+
 def recover_unbound_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines that a full build left out because their customer or product came later, added to its fact."""
     from starhouse.plans.build import build_warehouse as build

@@ -90,3 +90,39 @@ class Layers:
 
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{layer}.{name}")
+
+
+class Release:
+    """New versions of several tables that replace the old ones together, once all are written and checked.
+
+    Until ``commit`` each new version has a name of its own, ``<table>__next``, by
+    which later steps read it; the tables' names still lead to the old versions. A
+    failed job therefore leaves every table as it was.
+    """
+
+    def __init__(self, layers: Layers):
+        self.layers = layers
+        self.paths: dict[str, str] = {}
+
+    def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Write the next version of a table; returns it as read back."""
+        _, path = self.layers.new_version(layer, name)
+        df.write.format("parquet").mode("errorifexists").save(path)
+        return self.adopt(layer, name, path)
+
+    def adopt(self, layer: str, name: str, path: str) -> DataFrame:
+        """Take files that are already written as the next version of a table."""
+        spark = self.layers.spark
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name}__next AS SELECT * FROM parquet.`{path}`")
+        self.paths[f"{layer}.{name}"] = path
+        return spark.table(f"{layer}.{name}__next")
+
+    def commit(self) -> dict[str, DataFrame]:
+        """Move all names to the new versions; returns the tables by name."""
+        moved = {}
+        for full, path in self.paths.items():
+            layer, name = full.split(".")
+            moved[name] = self.layers.point(layer, name, path)
+            self.layers.spark.sql(f"DROP VIEW IF EXISTS {full}__next")
+        return moved
