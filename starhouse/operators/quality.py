@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.numeric import rounded_div
+from starhouse.operators.dimensions import customer_attributes, product_attributes
+from starhouse.operators.joins import bind_versions, resolve_overlaps
 from starhouse.sources.staging import latest_deliveries
 
 
@@ -137,3 +139,36 @@ def profile_columns(df: DataFrame) -> DataFrame:
                       rounded_div(F.col("nulls") * 100, F.col("rows"), 1, precision=10).alias("null_pct"),
                       F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
                       "min_value", "max_value")
+
+
+# Attributes delivered with an order line, by the version column they must equal.
+CUSTOMER_COMPARED = ("segment", "city", "state", "country", "zipcode")
+PRODUCT_COMPARED = ("product_name", "category_name", "department_name", "product_price")
+MISMATCH_INPUTS = ("customer_id", "product_card_id", "order_date_dateorders", "customer_fname", "customer_lname", "customer_segment",
+                   "customer_city", "customer_state", "customer_country", "customer_zipcode", *PRODUCT_COMPARED)
+
+
+def order_time_mismatches(lines: DataFrame, customers: DataFrame, products: DataFrame, customer_rows: int | None = None,
+                          product_rows: int | None = None) -> DataFrame:
+    """Attributes of each line that differ from the customer or product version its fact is bound to.
+
+    ``lines`` are bindable order lines, one row each. One row per line and differing
+    attribute; two NULLs are equal, case and blanks count. No rows mean that every order
+    is bound to the attributes it was placed with.
+    """
+    delivered = customer_attributes() | product_attributes()
+    placed = lines.select("order_item_id", "customer_id", "product_card_id", "_order_day",
+                          *[delivered[c].alias(f"_o_{c}") for c in (*CUSTOMER_COMPARED, *PRODUCT_COMPARED)])
+    bound = bind_versions(placed, resolve_overlaps(customers, "customer_id", "customer_sk"),
+                          "customer_id", "customer_id", "customer_sk", "_order_day", customer_rows)
+    bound = bind_versions(bound, resolve_overlaps(products, "product_id", "product_sk"),
+                          "product_card_id", "product_id", "product_sk", "_order_day", product_rows)
+    price = F.col("product_price").cast("decimal(10,2)")
+    bound = (bound.join(customers.select("customer_sk", *[F.col(c).alias(f"_v_{c}") for c in CUSTOMER_COMPARED]), "customer_sk")
+             .join(products.withColumn("product_price", price).select("product_sk", *[F.col(c).alias(f"_v_{c}") for c in PRODUCT_COMPARED]),
+                   "product_sk"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(sk).alias("version_sk"), F.col(f"_o_{c}").cast("string").alias("order_value"),
+                               F.col(f"_v_{c}").cast("string").alias("version_value"))
+                      for sk, compared in (("customer_sk", CUSTOMER_COMPARED), ("product_sk", PRODUCT_COMPARED)) for c in compared])
+    differing = F.filter(pairs, lambda p: ~p["order_value"].eqNullSafe(p["version_value"]))
+    return bound.select("order_item_id", F.inline(differing))

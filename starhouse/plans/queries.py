@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse import __version__
-from starhouse.operators import analytics, dimensions as dims, history, marts, quality, reports, trends
+from starhouse.operators import analytics, customers, dimensions as dims, history, lateness, marts, quality, reports, trends
 from starhouse.operators import fact as facts
 from starhouse.operators.joins import point_in_time_join as pit_join
 from starhouse.operators.keys import new_keys
@@ -435,8 +435,40 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.late_arrivals(Star(spark, base_dir).staged)
 
 
+def late_delivery_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Combinations of line attributes with more late lines than the overall rate explains."""
+    lines = latest_deliveries(tables.order_lines(spark, base_dir), columns=lateness.DRIVER_INPUTS)
+    return lateness.late_delivery_drivers(lines)
+
+
+def late_risk_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What was known about each line's customer and route when it was ordered."""
+    return lateness.late_risk_features(latest_deliveries(Star(spark, base_dir).staged, columns=lateness.FEATURE_INPUTS))
+
+
+def customer_value_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer rated by how recently, how often and for how much they ordered."""
+    star = Star(spark, base_dir)
+    return customers.customer_value_scores(star.fact(), star.customers)
+
+
 # --- quality ---------------------------------------------------------------------
 
+def delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each raw delivery lacks, repeats or newly brings, before it is loaded."""
+    from starhouse.sources.inspection import delivery_report as report
+    expected = [c for c in tables.order_lines(spark, base_dir).columns if c != "extracted_at"]
+    return report(tables.order_extracts(spark, base_dir), expected, tables.customer_versions(spark, base_dir),
+                  tables.product_versions(spark, base_dir))
+
+
+def order_time_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts bound to a version that contradicts the attributes delivered with the order."""
+    star = Star(spark, base_dir)
+    lines = latest_deliveries(star.staged, columns=quality.MISMATCH_INPUTS)
+    return quality.order_time_mismatches(facts.bindable(lines), star.customers, star.products, star.customers.count(), star.products.count())
+
+
 def row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of staging, the five dimensions and the fact table."""
     star = Star(spark, base_dir)

@@ -11,6 +11,8 @@ use whole-number rounding half away from zero.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 
 def _ts(col: str) -> str:
     text = f"trim({col})"
@@ -681,6 +683,70 @@ SELECT customer_sk, customer_id, customer_name, segment, city, state, country, z
 FROM numbered"""
 
 # Query name -> reference SQL, for the queries stated here.
+ORDER_TIME_MISMATCHES_SQL = _with(STAGED, LINES, GEO, SHIP, FACT) + f"""
+, pairs AS (
+  SELECT f.order_item_id, f.customer_sk, f.product_sk, l, c, p FROM fact f JOIN lines l ON l.order_item_id = f.order_item_id
+  JOIN customer_versions c ON c.customer_sk = f.customer_sk JOIN product_versions p ON p.product_sk = f.product_sk),
+compared AS (
+  SELECT order_item_id, 'segment' AS attribute, customer_sk AS version_sk, l.customer_segment AS order_value, c.segment AS version_value FROM pairs
+  UNION ALL SELECT order_item_id, 'city', customer_sk, l.customer_city, c.city FROM pairs
+  UNION ALL SELECT order_item_id, 'state', customer_sk, l.customer_state, c.state FROM pairs
+  UNION ALL SELECT order_item_id, 'country', customer_sk, l.customer_country, c.country FROM pairs
+  UNION ALL SELECT order_item_id, 'zipcode', customer_sk, CAST(CAST(l.customer_zipcode AS BIGINT) AS VARCHAR), c.zipcode FROM pairs
+  UNION ALL SELECT order_item_id, 'product_name', product_sk, l.product_name, p.product_name FROM pairs
+  UNION ALL SELECT order_item_id, 'category_name', product_sk, l.category_name, p.category_name FROM pairs
+  UNION ALL SELECT order_item_id, 'department_name', product_sk, l.department_name, p.department_name FROM pairs
+  UNION ALL SELECT order_item_id, 'product_price', product_sk, CAST({_dec('l.product_price', 10, 2)} AS VARCHAR),
+                   CAST({_dec('p.product_price', 10, 2)} AS VARCHAR) FROM pairs)
+SELECT * FROM compared WHERE order_value IS DISTINCT FROM version_value"""
+
+_DRIVERS = ("shipping_mode", "order_region", "category_name", "customer_segment", "type")
+
+
+def _driver_set(chosen: tuple[str, ...]) -> str:
+    values = ", ".join(c if c in chosen else f"CAST(NULL AS VARCHAR) AS {c}" for c in _DRIVERS)
+    return (f"SELECT '{'+'.join(chosen)}' AS attributes, {values}, count(*) AS lines, count(*) FILTER (WHERE late_delivery_risk = 1) AS late_lines "
+            f"FROM labelled GROUP BY {', '.join(chosen)}")
+
+
+LATE_DELIVERY_DRIVERS_SQL = _with(STAGED, LINES) + f"""
+, labelled AS (SELECT * FROM lines WHERE late_delivery_risk IS NOT NULL),
+total AS (SELECT count(*) AS n, count(*) FILTER (WHERE late_delivery_risk = 1) AS late FROM labelled),
+summed AS ({" UNION ALL ".join(_driver_set(c) for size in (1, 2, 3) for c in combinations(_DRIVERS, size))})
+SELECT attributes, {", ".join(_DRIVERS)}, lines, late_lines, {_round_div('late_lines * 100', 'lines', 1, 10)} AS late_rate_pct,
+       {_round_div('(late_lines * total.n - lines * total.late)', 'total.n', 1, 18)} AS excess_late_lines
+FROM summed, total"""
+
+CUSTOMER_VALUE_SCORES_SQL = _with(STAGED, LINES, GEO, SHIP, FACT) + """
+, totals AS (
+  SELECT c.customer_id, CAST(strptime(CAST(max(f.date_id) AS VARCHAR), '%Y%m%d') AS DATE) AS last_order_date,
+         count(DISTINCT f.order_id) AS orders, CAST(coalesce(sum(f.sales), 0) AS DECIMAL(18,2)) AS revenue
+  FROM fact f JOIN customer_versions c ON c.customer_sk = f.customer_sk GROUP BY c.customer_id)
+SELECT t.customer_id, (SELECT v.segment FROM customer_versions v WHERE v.customer_id = t.customer_id AND v.is_current
+                       ORDER BY v.customer_sk DESC LIMIT 1) AS segment, last_order_date, orders, revenue,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INTEGER) AS revenue_score
+FROM totals t"""
+
+LATE_RISK_FEATURES_SQL = _with(STAGED, LINES) + f"""
+, asked AS (SELECT order_item_id, order_id, customer_id, order_region, shipping_mode, order_date_dateorders AS t FROM lines
+            WHERE customer_id IS NOT NULL AND order_date_dateorders IS NOT NULL),
+buyer AS (
+  SELECT a.order_item_id,
+         count(DISTINCT l.order_id) FILTER (WHERE l.order_date_dateorders < a.t) AS prior_orders,
+         sum({_dec('l.sales', 18, 2)}) FILTER (WHERE l.order_date_dateorders < a.t) AS prior_sales,
+         max(l.order_date_dateorders) FILTER (WHERE l.order_date_dateorders < a.t) AS last_t,
+         avg(l.late_delivery_risk) FILTER (WHERE l.shipping_date_dateorders < a.t) AS customer_late_share
+  FROM asked a JOIN lines l ON l.customer_id = a.customer_id AND l.order_id IS DISTINCT FROM a.order_id GROUP BY a.order_item_id),
+route AS (
+  SELECT a.order_item_id, avg(l.late_delivery_risk) AS route_late_share
+  FROM asked a JOIN lines l ON l.order_region = a.order_region AND l.shipping_mode = a.shipping_mode AND l.order_id IS DISTINCT FROM a.order_id
+   AND l.shipping_date_dateorders < a.t AND l.shipping_date_dateorders >= a.t - INTERVAL 28 DAY GROUP BY a.order_item_id)
+SELECT a.order_item_id, coalesce(prior_orders, 0) AS prior_orders, CAST(coalesce(prior_sales, 0) AS DECIMAL(18,2)) AS prior_sales,
+       CAST(date_diff('day', CAST(last_t AS DATE), CAST(t AS DATE)) AS INTEGER) AS days_since_last, customer_late_share, route_late_share
+FROM asked a LEFT JOIN buyer USING (order_item_id) LEFT JOIN route USING (order_item_id)"""
+
 REFERENCE_SQL = {
     "parse_timestamps": PARSE_TIMESTAMPS_SQL,
     "dedupe_deliveries": DEDUPE_DELIVERIES_SQL,
@@ -738,4 +804,8 @@ REFERENCE_SQL = {
     "write_table": LOAD_HISTORY_STAGING_SQL,
     "mart_delivery_performance_literal": MART_DELIVERY_PERFORMANCE_LITERAL_SQL,
     "replay_customer_history": REPLAY_CUSTOMER_HISTORY_SQL,
+    "order_time_mismatches": ORDER_TIME_MISMATCHES_SQL,
+    "late_delivery_drivers": LATE_DELIVERY_DRIVERS_SQL,
+    "customer_value_scores": CUSTOMER_VALUE_SCORES_SQL,
+    "late_risk_features": LATE_RISK_FEATURES_SQL,
 }
