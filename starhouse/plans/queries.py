@@ -569,6 +569,30 @@ def extend_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
                   _job_name("extended", base_dir))
 
 
+def withdraw_batch(spark: SparkSession, base_dir: str, batch: dt.datetime = dt.datetime(2023, 7, 1, 2, 15)) -> DataFrame:
+    """The fact table, with the versions it is bound to, after one monthly batch is taken back out of the built warehouse."""
+    from starhouse.plans import corrections
+    from starhouse.plans.build import build_warehouse as build
+    layers = Layers(spark)
+    build(layers, tables.order_lines(spark, base_dir))
+    fact = corrections.withdraw_batch(layers, batch)
+    return corrections.fact_with_versions(fact, layers.table("warehouse", "dim_customer"), layers.table("warehouse", "dim_product"))
+
+
+def merge_destinations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One geography row per destination with its latest coordinates; stored facts point to it."""
+    from starhouse.plans import corrections
+    star = Star(spark, base_dir)
+    return corrections.merge_destinations(Layers(spark), star.order_lines, star.geography, star.fact(), star.dates, star.shipping)
+
+
+def anonymize_inactive_customers(spark: SparkSession, base_dir: str, cutoff: dt.date = dt.date(2021, 1, 1)) -> DataFrame:
+    """Every customer version, without personal data where the customer has not ordered since ``cutoff``."""
+    from starhouse.plans import corrections
+    star = Star(spark, base_dir)
+    return corrections.anonymize_inactive_customers(Layers(spark), star.staged, star.customers, cutoff)
+
+
 def recover_unbound_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines that a full build left out because their customer or product came later, added to its fact."""
     from starhouse.plans.build import build_warehouse as build

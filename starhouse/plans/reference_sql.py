@@ -747,6 +747,36 @@ SELECT a.order_item_id, coalesce(prior_orders, 0) AS prior_orders, CAST(coalesce
        CAST(date_diff('day', CAST(last_t AS DATE), CAST(t AS DATE)) AS INTEGER) AS days_since_last, customer_late_share, route_late_share
 FROM asked a LEFT JOIN buyer USING (order_item_id) LEFT JOIN route USING (order_item_id)"""
 
+MERGE_DESTINATIONS_SQL = _with(STAGED, LINES, GEO, SHIP, FACT) + """
+, places AS (SELECT geography_id AS old_id, trim(order_city, ' ') AS order_city, trim(order_state, ' ') AS order_state,
+                    trim(order_country, ' ') AS order_country, trim(order_region, ' ') AS order_region, trim(market, ' ') AS market FROM geo),
+kept AS (SELECT min(old_id) AS geography_id, order_city, order_state, order_country, order_region, market, count(*) AS merged_rows
+         FROM places GROUP BY ALL),
+located AS (
+  SELECT trim(order_city, ' ') AS c, trim(order_state, ' ') AS s, trim(order_country, ' ') AS o, trim(order_region, ' ') AS r, trim(market, ' ') AS m,
+         latitude, longitude
+  FROM order_lines WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY c, s, o, r, m ORDER BY extracted_at DESC, order_item_id DESC, latitude DESC, longitude DESC) = 1),
+used AS (
+  SELECT k.geography_id, count(*) AS fact_rows FROM fact f JOIN places p ON f.geography_id = p.old_id
+  JOIN kept k ON k.order_city IS NOT DISTINCT FROM p.order_city AND k.order_state IS NOT DISTINCT FROM p.order_state
+   AND k.order_country IS NOT DISTINCT FROM p.order_country AND k.order_region IS NOT DISTINCT FROM p.order_region
+   AND k.market IS NOT DISTINCT FROM p.market GROUP BY k.geography_id)
+SELECT k.geography_id, order_city, order_state, order_country, order_region, market, latitude, longitude, merged_rows,
+       coalesce(fact_rows, 0) AS fact_rows
+FROM kept k LEFT JOIN located ON c IS NOT DISTINCT FROM order_city AND s IS NOT DISTINCT FROM order_state
+  AND o IS NOT DISTINCT FROM order_country AND r IS NOT DISTINCT FROM order_region AND m IS NOT DISTINCT FROM market
+LEFT JOIN used u ON u.geography_id = k.geography_id"""
+
+ANONYMIZE_INACTIVE_CUSTOMERS_SQL = _with(STAGED) + """
+, active AS (SELECT DISTINCT coalesce(customer_id, order_customer_id) AS id FROM staged
+             WHERE coalesce(order_date_dateorders, extracted_at) >= DATE '2021-01-01')
+SELECT customer_sk, customer_id, CASE WHEN id IS NOT NULL THEN customer_name END AS customer_name, segment,
+       CASE WHEN id IS NOT NULL THEN city END AS city, state, country, CASE WHEN id IS NOT NULL THEN zipcode END AS zipcode,
+       effective_from, effective_to, is_current
+FROM customer_versions LEFT JOIN active ON id = customer_id"""
+
+
 REFERENCE_SQL = {
     "parse_timestamps": PARSE_TIMESTAMPS_SQL,
     "dedupe_deliveries": DEDUPE_DELIVERIES_SQL,
@@ -808,4 +838,6 @@ REFERENCE_SQL = {
     "late_delivery_drivers": LATE_DELIVERY_DRIVERS_SQL,
     "customer_value_scores": CUSTOMER_VALUE_SCORES_SQL,
     "late_risk_features": LATE_RISK_FEATURES_SQL,
+    "merge_destinations": MERGE_DESTINATIONS_SQL,
+    "anonymize_inactive_customers": ANONYMIZE_INACTIVE_CUSTOMERS_SQL,
 }

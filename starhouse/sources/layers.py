@@ -58,6 +58,14 @@ class Layers:
         self.paths[f"{layer}.{name}"] = path
         return self.table(layer, name)
 
+    def path(self, layer: str, name: str) -> str:
+        """The folder, or list of folders, that ``layer.name`` points at, also if another process moved it there."""
+        known = self.paths.get(f"{layer}.{name}")
+        if known is None:
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {layer}.{name}").where("col_name = 'View Text'").first()
+            known = described["data_type"].split("parquet.`", 1)[1].rstrip("`")
+        return known
+
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Append rows to the current version of ``layer.name`` (created if absent)."""
         path = self.paths.get(f"{layer}.{name}")
