@@ -1,11 +1,11 @@
 """Approximate nearest neighbours by cosine: an NN-descent graph and greedy search on it.
 
-The graph starts from neighbours found inside random cells. Each round then joins
-the neighbours of every node with one another, since a neighbour of a neighbour is
-likely to be one too. How many rounds it takes depends on the number of vectors and
-on their structure, so the graph is compared with the exact neighbours of a sample
-and grows until it holds enough of them. A query starts at its own node, or at the
-nodes given for it, and goes on from the best nodes it has seen.
+The graph starts from rough neighbours found inside small random cells. Each round
+then joins the neighbours of every node with one another, since a neighbour of a
+neighbour is likely to be one too. How many rounds it takes depends on the number of
+vectors and on their structure, so the graph is compared with the exact neighbours of
+a sample and grows until it holds enough of them. A query starts at its own node and
+goes on from the best nodes it has seen until all of those have been visited.
 """
 
 from __future__ import annotations
@@ -17,27 +17,33 @@ from math import log2
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.types import BinaryType
 
 from starhouse.session import reliable_checkpoint
 
+#: Neighbours kept for each node, more if a search wants more; as many are joined in either direction.
 NEIGHBOURS = 32
-#: Cells hold about so many vectors; fuller ones are split at random.
-CELL_VECTORS = 4096
+#: Vectors in one of the cells that the graph starts from; smaller tables have at least so many cells, of 64 vectors or more.
+CELL_VECTORS = 512
+FEWEST_CELLS = 16
+#: Cells added later, when descent gets stuck, grow up to this size.
+LARGEST_CELL = 4096
 #: Divisions into cells that one step adds.
-CELL_ROUNDS = 14
+CELL_ROUNDS = 8
 #: Centres that a vector is compared with at once; more cells take a combination of centres.
 CENTRE_BITS = 10
-#: Neighbours of each node, in either direction, that one descent round joins.
-JOINED = 8
+#: Nearest members that a node learns of in one joined neighbourhood.
+LEARNED = 12
+#: Neighbourhoods joined at a time, to bound memory.
+JOINED_ROWS = 512
 #: The graph grows until it holds this share of the sample's nearest neighbours.
 WANTED_RECALL = 0.95
 SAMPLED = 512
-#: A step that raises the recall by less is followed by new cells, another one by a descent round.
-LEAST_GAIN = 0.01
-#: Nodes that a query keeps, and expands in one hop.
+#: A descent round that raises the recall by less is followed by new, larger cells.
+LEAST_GAIN = 0.05
+#: Nodes that a query keeps, and the best of them that it visits.
 BEAM = 64
-EXPANDED = 24
-HOPS = 2
+VISITED = 24
 _ROW = np.dtype([("id", "<i8"), ("sim", "<f4")])
 _LISTS = "id long, near binary"
 
@@ -105,15 +111,17 @@ def _sample(vectors: DataFrame, n: int, seed: int) -> tuple[np.ndarray, np.ndarr
     return rows["id"].to_numpy(), _matrix(rows["unit"])
 
 
-def _in_cells(vectors: DataFrame, bits: int, first: int) -> DataFrame:
-    """Neighbours inside 2 ** bits cells, for CELL_ROUNDS divisions numbered from ``first``.
+def _in_cells(vectors: DataFrame, count: int, size: int, first: int, k: int) -> DataFrame:
+    """The k nearest neighbours inside cells of about ``size`` vectors, for CELL_ROUNDS divisions numbered from ``first``.
 
     A cell holds the vectors that are nearest to one of some sampled vectors, so
-    dense regions have more cells.
+    dense regions have more cells. One more division is purely random: it links
+    every vector with some others, whatever the cells are.
     """
+    bits = max(0, round(log2(max(1, count) / size)))
     levels = max(1, -(-bits // CENTRE_BITS))
     widths = [1 << (bits + level) // levels for level in range(levels)] if bits else []
-    rounds = CELL_ROUNDS if bits else 1
+    rounds = CELL_ROUNDS if bits else 0
     centres = _sample(vectors, rounds * sum(widths), first)[1] if bits else None
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
@@ -122,21 +130,24 @@ def _in_cells(vectors: DataFrame, bits: int, first: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             units, at = _matrix(batch.column("unit")), 0
+            cells = [np.full(len(units), -1 - first, np.int64)]
             for number in range(first, first + rounds):
                 cell = np.full(len(units), number, np.int64)
                 for width in widths:
                     cell = cell * width + (units @ shared.value[at:at + width].T).argmax(axis=1)
                     at += width
+                cells.append(cell)
+            for cell in cells:
                 yield pa.RecordBatch.from_arrays([pa.array(cell), batch.column("id"), batch.column("unit")], ["cell", "id", "unit"])
 
     placed = vectors.mapInArrow(place, "cell long, id long, unit binary")
-    parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_VECTORS)).alias("parts")).filter("parts > 1")
+    parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * size)).alias("parts")).filter("parts > 1")
     split = F.when(F.col("parts").isNotNull(), F.pmod(F.xxhash64("id", "cell"), F.col("parts"))).otherwise(0)
 
     def search_cell(table: pa.Table) -> pa.Table:
         if table.num_rows < 2:
             return pa.table({"id": pa.array([], pa.int64()), "near": pa.array([], pa.binary())})
-        near = list(_join_all(table["id"].to_numpy(), _matrix(table["unit"]), NEIGHBOURS))
+        near = list(_join_all(table["id"].to_numpy(), _matrix(table["unit"]), k))
         return pa.table({"id": table["id"], "near": pa.array(near, pa.binary())})
 
     return (placed.join(parts, "cell", "left").withColumn("part", split).select("cell", "part", "id", "unit")
@@ -156,28 +167,48 @@ def _edges(near: DataFrame, k: int) -> DataFrame:
     return near.mapInArrow(run, "id long, to long")
 
 
-def _descend(vectors: DataFrame, near: DataFrame) -> DataFrame:
-    """Lists found by joining the neighbours of each node, at most JOINED in either direction."""
-    forward = _edges(near, JOINED)
+def _descend(vectors: DataFrame, near: DataFrame, k: int, learned: int) -> DataFrame:
+    """Lists found by joining every node with its neighbours, at most k in either direction.
+
+    A node learns of a member only if that is nearer than the last of its own k neighbours.
+    """
+    forward = _edges(near, k)
     backward = (forward.select(F.col("to").alias("id"), F.col("id").alias("to"))
-                .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("to"), "to")))
-                .filter(F.col("place") <= JOINED).drop("place"))
-    around = forward.unionByName(backward).distinct()
+                .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("to", "id"), "to")))
+                .filter(F.col("place") <= k).drop("place"))
+    around = forward.unionByName(backward).unionByName(vectors.select("id", F.col("id").alias("to"))).distinct()
+
+    @F.arrow_udf("float")
+    def last(lists: pa.Array) -> pa.Array:
+        rows = [np.frombuffer(x, _ROW)["sim"] for x in lists.to_pylist()]
+        return pa.array([x[-1] if len(x) == k else -2 for x in rows], pa.float32())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, near = [], []
-            for members in batch.column("members").to_pylist():
-                if len(members) > 1:
-                    mine = np.array([m["to"] for m in members])
-                    units = np.frombuffer(b"".join(m["unit"] for m in members), np.float16).reshape(len(mine), -1)
-                    ids.append(mine)
-                    near += _join_all(mine, units.astype(np.float32), JOINED)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids) if ids else [], pa.int64()), pa.array(near, pa.binary())],
-                                             ["id", "near"])
-
-    return (around.join(vectors.withColumnRenamed("id", "to"), "to").groupBy("id")
-            .agg(F.collect_list(F.struct("to", "unit")).alias("members")).select("members").mapInArrow(run, _LISTS))
+            for part in (batch.slice(at, JOINED_ROWS) for at in range(0, batch.num_rows, JOINED_ROWS)):
+                members = part.column("members")
+                ends = np.cumsum(members.value_lengths().to_numpy())
+                to, units, far = members.flatten().flatten()
+                to, units, far = to.to_numpy(), _matrix(units), far.to_numpy()
+                ids, found = [], []
+                for start, end in zip(np.concatenate([[0], ends[:-1]]), ends, strict=True):
+                    if end - start < 2:
+                        continue
+                    sims = units[start:end] @ units[start:end].T
+                    np.fill_diagonal(sims, -2)
+                    best = np.argpartition(-sims, min(learned, end - start - 1) - 1, axis=1)[:, :learned]
+                    rows = np.empty(best.shape, _ROW)
+                    rows["id"], rows["sim"] = to[start:end][best], np.take_along_axis(sims, best, 1)
+                    wanted = rows["sim"] > far[start:end, None]
+                    some = np.flatnonzero(wanted.any(axis=1))
+                    ids.append(to[start:end][some])
+                    found += [rows[i][wanted[i]].tobytes() for i in some]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids) if ids else [], pa.int64()), pa.array(found, pa.binary())],
+                                                 ["id", "near"])
+
+    reached = vectors.join(near.select("id", last("near").alias("far")), "id").withColumnRenamed("id", "to")
+    return (around.join(reached, "to").groupBy("id").agg(F.collect_list(F.struct("to", "unit", "far")).alias("members"))
+            .select("members").mapInArrow(run, _LISTS))
 
 
 def _nearest_of_sample(vectors: DataFrame, k: int) -> dict[int, float]:
@@ -208,24 +239,26 @@ def _recall(near: DataFrame, nearest: dict[int, float], k: int) -> float:
 
 
 def _grow(vectors: DataFrame, k: int) -> DataFrame:
-    """The neighbours of every node: exact ones if one cell holds all, else with WANTED_RECALL."""
-    bits = max(0, round(log2(max(1, vectors.count()) / CELL_VECTORS)))
-    near = reliable_checkpoint(_merge(_in_cells(vectors, bits, 0), NEIGHBOURS))
-    if not bits:
+    """The neighbours of every node, with WANTED_RECALL of the k nearest ones."""
+    count, width = vectors.count(), max(NEIGHBOURS, k + LEARNED)
+    size = min(CELL_VECTORS, max(64, count // FEWEST_CELLS))
+    near = reliable_checkpoint(_merge(_in_cells(vectors, count, size, 0, width), width))
+    k = min(k, count - 1)
+    if k < 1:
         return near
-    nearest, rounds, gain = _nearest_of_sample(vectors, k), CELL_ROUNDS, 1.0
-    recall = _recall(near, nearest, k)
-    while True:
+    nearest, divisions = _nearest_of_sample(vectors, k), CELL_ROUNDS
+    recall, gain = _recall(near, nearest, k), 1.0
+    while recall < WANTED_RECALL:
         if gain >= LEAST_GAIN:
-            found = _descend(vectors, near)
+            found = _descend(vectors, near, width, max(LEARNED, k))
         else:
-            found = _in_cells(vectors, bits, rounds)
-            rounds += CELL_ROUNDS
-        near = reliable_checkpoint(_merge(near.unionByName(found), NEIGHBOURS))
+            size = min(2 * size, LARGEST_CELL)
+            found = _in_cells(vectors, count, size, divisions, width)
+            divisions += CELL_ROUNDS
+        near = reliable_checkpoint(_merge(near.unionByName(found), width))
         before, recall = recall, _recall(near, nearest, k)
-        gain = recall - before
-        if recall >= WANTED_RECALL:
-            return near
+        gain = recall - before if gain >= LEAST_GAIN else 1.0
+    return near
 
 
 def build_graph(vectors: DataFrame, k: int = 5) -> Graph:
@@ -254,18 +287,29 @@ def build_graph(vectors: DataFrame, k: int = 5) -> Graph:
     return Graph(units, _grow(units, k), members)
 
 
-def _hop(graph: Graph, beams: DataFrame, hop: int) -> DataFrame:
-    """Look at the neighbours of each query's best nodes, of more of them with every hop."""
+@F.arrow_udf(BinaryType())
+def _next_nodes(near: pa.Array, visited: pa.Array) -> pa.Array:
+    """Of each query's VISITED best nodes those it has not visited yet."""
+    out = []
+    for best, seen in zip(near.to_pylist(), visited.to_pylist(), strict=True):
+        ids = np.frombuffer(best, _ROW)["id"][:VISITED]
+        out.append(ids[~np.isin(ids, np.frombuffer(seen, np.int64))].tobytes())
+    return pa.array(out, pa.binary())
 
-    def frontier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _hop(graph: Graph, beams: DataFrame, width: int) -> DataFrame:
+    """Visit the next nodes of each query and keep the ``width`` best of all it has seen."""
+
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.frombuffer(x, _ROW)["id"][:EXPANDED * (hop + 1)] for x in batch.column("near").to_pylist()]
+            found = [np.frombuffer(x, np.int64) for x in batch.column("next").to_pylist()]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("id").to_numpy(), [len(x) for x in found])),
                                                   pa.array(np.concatenate(found))], ["query", "id"])
 
-    steps = beams.mapInArrow(frontier, "query long, id long").join(graph.near, "id").select(F.col("query").alias("id"), "near")
-    seen = _edges(steps, NEIGHBOURS).filter("id != to").distinct()
+    lists = (beams.select("id", "next").mapInArrow(steps, "query long, id long").join(graph.near, "id")
+             .select(F.col("query").alias("id"), "near"))
+    seen = _edges(lists, width).filter("id != to").distinct()
 
     @F.arrow_udf("binary")
     def compare(ids: pa.Array, units: pa.Array, wanted: pa.Array) -> pa.Array:
@@ -276,7 +320,9 @@ def _hop(graph: Graph, beams: DataFrame, hop: int) -> DataFrame:
     wanted = graph.vectors.select("id", F.col("unit").alias("wanted")).join(beams.select("id"), "id", "left_semi")
     scored = (seen.join(graph.vectors.withColumnRenamed("id", "to"), "to").join(wanted, "id")
               .select("id", compare("to", "unit", "wanted").alias("near")))
-    return _merge(beams.unionByName(scored), BEAM)
+    return (_merge(beams.select("id", "near").unionByName(scored), width)
+            .join(beams.select("id", F.concat("visited", "next").alias("visited")), "id")
+            .withColumn("next", _next_nodes("near", "visited")))
 
 
 def search(graph: Graph, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -290,11 +336,16 @@ def search(graph: Graph, queries: DataFrame, k: int = 5) -> DataFrame:
     nodes = graph.members.filter("id = vec_id").dropDuplicates(["id"]).select("id", "embedding")
     asked = reliable_checkpoint(
         queries.select(F.col("vec_id").cast("long").alias("query_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-        .filter("query_id is not null").distinct().join(nodes, "embedding").select("id", "query_id", F.col("embedding").alias("wanted")))
-    own = asked.select("id").distinct()
-    beams = graph.near.join(own, "id", "left_semi")
-    for hop in range(HOPS):
-        beams = reliable_checkpoint(_hop(graph, beams, hop))
+        .filter("query_id is not null").distinct().join(nodes, "embedding").select("id", "query_id"))
+    own, width = asked.select("id").distinct(), max(BEAM, 2 * k)
+    none = F.lit(b"")
+    beams = reliable_checkpoint(graph.near.join(own, "id", "left_semi").withColumn("visited", none)
+                                .withColumn("next", _next_nodes("near", "visited")))
+    done = []
+    while not beams.isEmpty():
+        beams = reliable_checkpoint(_hop(graph, beams, width))
+        done.append(beams.filter(F.col("next") == none).select("id", "near"))
+        beams = beams.filter(F.col("next") != none)
 
     @F.arrow_udf("double")
     def cosine(x: pa.Array, y: pa.Array) -> pa.Array:
@@ -302,8 +353,16 @@ def search(graph: Graph, queries: DataFrame, k: int = 5) -> DataFrame:
         a, b = (v / np.abs(v).max(axis=1, keepdims=True) for v in (a, b))
         return pa.array((a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1)))
 
-    found = _edges(beams, BEAM).unionByName(own.withColumn("to", F.col("id"))).distinct()
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (found.join(graph.members.withColumnRenamed("id", "to"), "to").join(asked, "id").filter("vec_id != query_id")
-            .select("query_id", "vec_id", cosine("wanted", "embedding").alias("score"))
-            .withColumn("rank", place).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+    found = own.withColumn("to", F.col("id"))
+    for lists in done:
+        found = found.unionByName(_edges(lists, width))
+
+    def ranked(rows: DataFrame, key: str, most: int) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "vec_id"))
+        return rows.withColumn("rank", place).filter(F.col("rank") <= most)
+
+    # Equal queries share one search; each then leaves out its own row.
+    scored = (found.join(graph.members.withColumnRenamed("id", "to"), "to").join(nodes.withColumnRenamed("embedding", "wanted"), "id")
+              .select("id", "vec_id", cosine("wanted", "embedding").alias("score")))
+    best = ranked(scored, "id", k + 1).drop("rank").join(asked, "id").filter("vec_id != query_id")
+    return ranked(best, "query_id", k).select("query_id", "rank", "vec_id", "score")

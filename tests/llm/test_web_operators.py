@@ -68,14 +68,30 @@ def test_graph_search_recall_copies_and_odd_vectors(spark):
     assert nn_descent.search(nn_descent.build_graph(table.limit(0)), table).count() == 0
 
 
-def test_graph_keeps_its_recall_with_many_cells(spark, monkeypatch):
-    monkeypatch.setattr(nn_descent, "CELL_VECTORS", 128)
-    vectors = np.random.default_rng(5).standard_normal((6000, 64))
+def test_descent_turns_a_rough_graph_into_a_good_one(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "CELL_ROUNDS", 2)
+    steps = []
+    measure = nn_descent._recall
+    monkeypatch.setattr(nn_descent, "_recall", lambda *args: steps.append(measure(*args)) or steps[-1])
+    vectors = np.random.default_rng(5).standard_normal((3000, 64))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     near = {r.id: np.frombuffer(r.near, nn_descent._ROW)["id"][:5] for r in nn_descent.build_graph(table).near.collect()}
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     nearest = np.argsort(-(unit[::10] @ unit.T), axis=1)[:, 1:6]
-    assert np.mean([np.isin(near[10 * i], nearest[i]).mean() for i in range(600)]) >= 0.9
+    assert steps[0] < 0.7
+    assert np.mean([np.isin(near[10 * i], nearest[i]).mean() for i in range(300)]) >= 0.9
+
+
+def test_searches_for_more_neighbours_than_a_node_usually_keeps(spark):
+    vectors = np.random.default_rng(6).standard_normal((400, 8))
+    vectors[300:] = vectors[0]  # a group of equal vectors, each of which may ask
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nn_descent.search(nn_descent.build_graph(table, k=40), table.filter("vec_id = 1 or vec_id >= 398"), k=40).collect()
+    found = {q: [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == q] for q in (1, 398, 399)}
+    assert found[398] == found[399] == [0, *range(300, 339)]
+    sims = (vectors @ vectors[1]) / np.linalg.norm(vectors, axis=1)
+    sims[1] = -99
+    assert len(found[1]) == 40 and np.isin(found[1], np.lexsort((np.arange(400), -sims.round(9)))[:40]).mean() >= 0.9
 
 
 @pytest.mark.parametrize("empty", [False, True])
