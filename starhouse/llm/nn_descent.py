@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by cosine: an NN-descent graph and greedy search on it.
 
 The graph starts from rough neighbours found inside small random cells. Each round
-then joins the neighbours of every node with one another, since a neighbour of a
+then joins the neighbours of a share of the nodes with one another, since a neighbour of a
 neighbour is likely to be one too. How many rounds it takes depends on the number of
 vectors and on their structure, so the graph is compared with the exact neighbours of
 a sample and grows until it holds enough of them. A query starts at its own node and
@@ -24,16 +24,16 @@ from starhouse.session import reliable_checkpoint
 #: Neighbours kept for each node, more if a search wants more; as many are joined in either direction.
 NEIGHBOURS = 32
 #: Vectors in one of the cells that the graph starts from; smaller tables have at least so many cells, of 64 vectors or more.
-CELL_VECTORS = 512
+CELL_VECTORS = 4096
 FEWEST_CELLS = 16
-#: Cells added later, when descent gets stuck, grow up to this size.
-LARGEST_CELL = 4096
 #: Divisions into cells that one step adds.
 CELL_ROUNDS = 8
 #: Centres that a vector is compared with at once; more cells take a combination of centres.
 CENTRE_BITS = 10
 #: Nearest members that a node learns of in one joined neighbourhood.
 LEARNED = 12
+#: One of so many nodes, others in each round, has its neighbours joined; this bounds what a round shuffles.
+JOINED_SHARE = 4
 #: Neighbourhoods joined at a time, to bound memory.
 JOINED_ROWS = 512
 #: The graph grows until it holds this share of the sample's nearest neighbours.
@@ -167,16 +167,17 @@ def _edges(near: DataFrame, k: int) -> DataFrame:
     return near.mapInArrow(run, "id long, to long")
 
 
-def _descend(vectors: DataFrame, near: DataFrame, k: int, learned: int) -> DataFrame:
-    """Lists found by joining every node with its neighbours, at most k in either direction.
+def _descend(vectors: DataFrame, near: DataFrame, k: int, learned: int, number: int) -> DataFrame:
+    """Lists found by joining a share of the nodes with their neighbours, at most k in either direction.
 
     A node learns of a member only if that is nearer than the last of its own k neighbours.
     """
-    forward = _edges(near, k)
-    backward = (forward.select(F.col("to").alias("id"), F.col("id").alias("to"))
+    chosen = F.pmod(F.xxhash64("id", F.lit(number)), F.lit(JOINED_SHARE)) == 0
+    forward = _edges(near.filter(chosen), k)
+    backward = (_edges(near, k).toDF("to", "id").select("id", "to").filter(chosen)
                 .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("to", "id"), "to")))
                 .filter(F.col("place") <= k).drop("place"))
-    around = forward.unionByName(backward).unionByName(vectors.select("id", F.col("id").alias("to"))).distinct()
+    around = forward.unionByName(backward).unionByName(vectors.filter(chosen).select("id", F.col("id").alias("to"))).distinct()
 
     @F.arrow_udf("float")
     def last(lists: pa.Array) -> pa.Array:
@@ -247,12 +248,13 @@ def _grow(vectors: DataFrame, k: int) -> DataFrame:
     if k < 1:
         return near
     nearest, divisions = _nearest_of_sample(vectors, k), CELL_ROUNDS
-    recall, gain = _recall(near, nearest, k), 1.0
-    while recall < WANTED_RECALL:
+    recall, gain, rounds = _recall(near, nearest, k), 1.0, 0
+    while not rounds or recall < WANTED_RECALL:
         if gain >= LEAST_GAIN:
-            found = _descend(vectors, near, width, max(LEARNED, k))
+            found = _descend(vectors, near, width, max(LEARNED, k), rounds)
+            rounds += 1
         else:
-            size = min(2 * size, LARGEST_CELL)
+            size = min(2 * size, CELL_VECTORS)
             found = _in_cells(vectors, count, size, divisions, width)
             divisions += CELL_ROUNDS
         near = reliable_checkpoint(_merge(near.unionByName(found), width))
