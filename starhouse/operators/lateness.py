@@ -57,16 +57,20 @@ def _seconds(col: str) -> Column:
 def _late_before(lines: DataFrame, keys: Sequence[str], prefix: str, seconds: int | None = None) -> DataFrame:
     """Per ``keys`` and order time: labelled and late lines of those keys shipped before it.
 
-    Lines are added up per instant first, so a window holds one row per instant of the
-    calendar at most, however many lines a key has.
+    With ``seconds``, only lines shipped at most that long before count: each is taken
+    off the running totals again when that time has passed, so every instant is read
+    once however many lines a period holds. Lines are added up per instant first, so a
+    window holds two rows per instant of the calendar at most, however many lines a key has.
     """
     known = lines.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
     shipped = (known.where("_ship IS NOT NULL AND late_delivery_risk IS NOT NULL")
                .select(*keys, F.col("_ship").alias("_at"), F.lit(1).alias("n"), F.col("late_delivery_risk").alias("late"), F.lit(False).alias("_asked")))
     asked = known.where("_at IS NOT NULL").select(*keys, "_at", F.lit(0).alias("n"), F.lit(0).alias("late"), F.lit(True).alias("_asked"))
-    instants = (shipped.unionByName(asked).groupBy(*keys, "_at")
-                .agg(F.sum("n").alias("n"), F.sum("late").alias("late"), F.max("_asked").alias("_asked")))
-    before = Window.partitionBy(*keys).orderBy("_at").rangeBetween(Window.unboundedPreceding if seconds is None else -seconds, -1)
+    events = shipped.unionByName(asked)
+    if seconds is not None:
+        events = events.unionByName(shipped.withColumns({"_at": F.col("_at") + seconds, "n": -F.col("n"), "late": -F.col("late")}))
+    instants = events.groupBy(*keys, "_at").agg(F.sum("n").alias("n"), F.sum("late").alias("late"), F.max("_asked").alias("_asked"))
+    before = Window.partitionBy(*keys).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
     return (instants.select(*keys, "_at", "_asked", F.sum("n").over(before).alias(f"{prefix}_n"), F.sum("late").over(before).alias(f"{prefix}_late"))
             .where(F.col("_asked") & (F.col(f"{prefix}_n") > 0)).drop("_asked"))
 
