@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from starhouse.plans import queries
@@ -52,6 +54,41 @@ def test_apply_all_deliveries_resumes_without_changes(spark, scratch_dir, data_d
     assert first == again
 
 
+def test_one_pass_leaves_the_dimension_of_every_file(spark, scratch_dir, monkeypatch):
+    from comparing import rows
+    from starhouse.operators import history
+    from starhouse.sources import extracts
+    # Made-up deliveries: customer 1 moves with every file, customer 2 appears in the second, two files arrive on one day.
+    days = [dt.datetime(2024, 1, d, h) for d, h in ((8, 3), (15, 3), (15, 4), (22, 3), (29, 3))]
+    files = [(f"w{n}.csv", at, f"Order Item Id,Customer Id,Customer City\n{n},1,Town {n}\n{n + 10},{1 if n == 0 else 2},Town {n // 3}\n".encode())
+             for n, at in enumerate(days)]
+    deliveries = spark.createDataFrame(files, "file_name string, received_at timestamp_ntz, content binary")
+    start = spark.createDataFrame([(5, 1, "A", None, "Old", None, None, None, dt.date(2020, 1, 1), dt.date(2030, 1, 1), True)],
+                                  "customer_sk long, customer_id long, customer_name string, segment string, city string, state string, "
+                                  "country string, zipcode string, effective_from date, effective_to date, is_current boolean")
+    want, dim = [], start
+    for name, at, content in files:
+        staged, _ = extracts.parse_deliveries(deliveries.where(F.col("file_name") == name))
+        dim = spark.createDataFrame(history.upsert(dim, staged, history.CUSTOMER, at.date()).collect(), start.schema)
+        want.append(rows(dim))
+    passes, seen, apply, sql = [], [], history.apply_steps, spark.sql
+
+    def counted(*given):
+        passes.append(1)
+        return apply(*given)
+
+    def watched(statement):
+        out = sql(statement)
+        if "VIEW warehouse.steps_dim_customer AS" in statement and "_added_by" in statement:
+            seen.append(rows(spark.table("warehouse.steps_dim_customer")))
+        return out
+
+    monkeypatch.setattr(history, "apply_steps", counted)
+    monkeypatch.setattr(spark, "sql", watched)
+    got = apply_all_deliveries(Layers(spark, root=scratch_dir), deliveries, start, job="steps")
+    assert rows(got) == want[-1] and seen == want and len(passes) == 1
+
+
 def test_history_queries_hold_their_shape(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     for fn in (queries.replay_customer_history, queries.upsert_dim_customer, queries.upsert_dim_product):
