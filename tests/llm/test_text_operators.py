@@ -182,6 +182,21 @@ def test_rows_without_an_id_of_their_own_are_filtered_too(spark):
     assert sorted(r.row_key for r in clean.collect()) == ["a", "b", "c", "d", "g"]
 
 
+def test_quality_is_learned_from_every_pair(spark):
+    # Made-up features: the optimum over all pairs, found here by forming them all.
+    rng = np.random.default_rng(3)
+    good = np.arange(90) % 3 == 0
+    features = np.zeros((90, quality.N_FEATURES), np.float32)
+    features[:, :4] = rng.normal(size=(90, 4)) + good[:, None] * [1, 0.5, 0, 0]
+    model = quality.fit_pairs(spark.sparkContext.parallelize([(features[i::4], good[i::4].astype(np.int64)) for i in range(4)], 3))
+    pairs = (features[good][:, None] - features[~good][None]).reshape(-1, quality.N_FEATURES).astype(float)
+    slope = pairs.T @ (1 / (1 + np.exp(pairs @ model.weights))) / len(pairs) - 0.02 / 1000 * model.weights
+    assert np.abs(slope).max() < 1e-4 and np.abs(model.weights).max() > 0.5
+    strength = features @ model.weights
+    errors = [(strength[good] < c).mean() + (strength[~good] >= c).mean() for c in (*strength, model.cut)]
+    assert errors[-1] <= min(errors) + 0.02
+
+
 def test_quality_ranks_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
