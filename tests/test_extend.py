@@ -30,6 +30,14 @@ def test_files_share_a_load_only_if_their_orders_are_older():
     assert [len(g) for g in extend.loads(files, latest, most=2)] == [2, 2, 1] and extend.loads([], {}) == []
 
 
+def test_many_files_are_loaded_in_few_loads():
+    # Made-up files of 20 sources, each once a week.
+    files = [Row(file_name=f"{week}/{source}", received_at=dt.datetime(2024, 1, 1, 3) + dt.timedelta(weeks=week)) for week in range(20) for source in range(20)]
+    latest = {f.file_name: f.received_at.date() - dt.timedelta(days=1) for f in files}
+    groups = extend.loads(files, latest)
+    assert [f for g in groups for f in g] == files and len(groups) == extend.LOADS
+
+
 def test_deliveries_replace_and_remove_stored_lines(spark, data_dir, scratch_dir):
     lines, layers = tables.order_lines(spark, f"{data_dir}/sf0.001"), Layers(spark, scratch_dir)
     build.build_warehouse(layers, lines)
