@@ -40,3 +40,13 @@ def test_latest_pickers_aggregate_before_the_shuffle(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         before_shuffle = plan.split("Exchange")[-1]
         assert "partial_max" in before_shuffle
+
+
+def test_a_delivery_carries_its_order_once(spark):
+    from starhouse.sources.staging import latest_deliveries
+    # Made-up deliveries: line 1 has tied copies that fill each other's gaps, and an older delivery.
+    rows = spark.createDataFrame([(1, 2, "B", "x", None), (1, 2, "B", None, 7), (1, 2, None, "z", 9), (1, 1, "C", "y", 8), (2, 1, None, None, None)],
+                                 "order_item_id long, extracted_at int, order_status string, market string, quantity int")
+    latest = latest_deliveries(rows)
+    assert sorted(tuple(r) for r in latest.collect()) == [(1, 2, "B", "x", 7), (2, 1, None, None, None)]
+    assert latest._jdf.queryExecution().optimizedPlan().toString().count("max(struct(") == 1
