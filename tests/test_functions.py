@@ -79,3 +79,12 @@ def test_text_rules(spark):
     assert [tuple(r) for r in got] == [("order_date_dateorders", "Ana Núñez", "725"),
                                        ("priceunit", None, None),
                                        ("days_for_shipping_real", None, "12345")]
+
+
+def test_a_filter_on_a_parsed_timestamp_stays_short(spark):
+    from starhouse.functions.timestamps import with_parsed_timestamps
+    texts = spark.range(3).select(F.concat(F.col("id") + 1, F.lit("/2/2021 3:04")).alias("t")).repartition(1)
+    days = with_parsed_timestamps(texts, ["t"]).select(F.to_date("t").alias("day")).where("day IS NOT NULL").distinct()
+    assert days.count() == 3
+    plan = days._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_") + plan.count("RLIKE") <= 6
