@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.session import reliable_checkpoint
+
 # Order-time attributes used as categories.
 CATEGORICAL = ("shipping_mode", "market", "order_region", "order_country", "category_name",
                "department_name", "type", "customer_segment", "scheduled_days", "order_weekday",
@@ -47,22 +49,23 @@ def order_time_features(lines: DataFrame) -> DataFrame:
 
 def late_risk_pipeline() -> Pipeline:
     """Index and one-hot encode the categories, then fit a regularised logistic regression."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["quantity"],
                                 outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def train_and_score(lines: DataFrame, split_at: dt.datetime,
                     model_path: str | None = None) -> tuple[PipelineModel, DataFrame]:
     """Fit on lines delivered before ``split_at``; score labelled lines delivered after it.
 
-    The fitted pipeline is saved to ``model_path`` when given, for reuse.
+    The fitted pipeline is saved to ``model_path`` when given, for reuse. Every step of
+    the training reads the features again, so they are computed once and kept.
     """
-    features = order_time_features(lines).where(F.col("label").isNotNull())
+    features = reliable_checkpoint(order_time_features(lines).where(F.col("label").isNotNull()))
     train = features.where(F.col("extracted_at") < F.lit(split_at))
     scored_rows = features.where(F.col("extracted_at") >= F.lit(split_at))
     fitted = late_risk_pipeline().fit(train)
