@@ -117,3 +117,27 @@ def test_no_order_lines_give_no_rows(spark, data_dir, scratch_dir, name):
     for table in ("order_lines", "customer_versions", "product_versions"):
         spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").limit(0).write.parquet(f"{scratch_dir}/{table}.parquet")
     assert getattr(queries, name)(spark, scratch_dir).isEmpty()
+
+
+def test_wide_rows_are_not_shuffled_to_find_inactive_customers(spark, scratch_dir, monkeypatch):
+    from starhouse.sources.layers import Release
+    plans, write = [], Release.write
+
+    def watched(release, df, layer, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(release, df, layer, name)
+
+    monkeypatch.setattr(Release, "write", watched)
+    personal = ("customer_fname", "customer_lname", "customer_street", "customer_city", "customer_zipcode", "customer_email", "customer_password")
+    staged = spark.range(4).select(F.col("id").alias("customer_id"), F.col("id").alias("order_customer_id"), *[F.lit("x").alias(c) for c in personal],
+                                   *[F.make_date(F.lit(2020) + F.col("id") % 2, F.lit(5), F.lit(1)).cast("timestamp_ntz").alias(c)
+                                     for c in ("order_date_dateorders", "extracted_at")])
+    versions = staged.select("customer_id", *[F.lit("x").alias(c) for c in ("customer_name", "city", "zipcode")])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        got = corrections.anonymize_inactive_customers(Layers(spark, root=scratch_dir), staged, versions, dt.date(2021, 1, 1))
+        assert {r.customer_id: r.city for r in got.collect()} == {0: None, 1: "x", 2: None, 3: "x"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 2 and not any("hashpartitioning" in p for p in plans)
