@@ -88,3 +88,13 @@ def test_a_filter_on_a_parsed_timestamp_stays_short(spark):
     assert days.count() == 3
     plan = days._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_") + plan.count("RLIKE") <= 6
+
+
+def test_many_typed_columns_stay_short_enough_to_be_compiled(spark):
+    import re
+    typed = spark.range(3).select(*[to_decimal(F.col("id") / n, 12, 2, f"c{n}") for n in range(1, 31)])
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    code = debug.codegenString(typed._jdf.queryExecution().executedPlan())
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods
+    assert typed.collect()[1][1] == Decimal("0.50")
