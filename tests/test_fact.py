@@ -10,8 +10,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from starhouse.operators.fact import lookup_geography
+from starhouse.operators.fact import FACT_INPUTS, latest_lines, lookup_geography
 from starhouse.operators.joins import bind_versions, point_in_time_join, resolve_overlaps
+from starhouse.sources.staging import latest_deliveries
 
 D = dt.date
 VERSIONS = "sk long, cid long, effective_from date, effective_to date"
@@ -99,3 +100,16 @@ def test_conform_fails_on_long_labels_and_overflow(spark):
     too_big = ok[:4] + (1e9,) + ok[5:]
     with pytest.raises(Exception, match="does not fit"):
         conform(spark.createDataFrame([too_big], cols)).collect()
+
+
+def test_only_repeated_lines_are_aggregated(spark):
+    rng = random.Random(7)
+    ids = [*range(300), *[rng.randrange(60) for _ in range(120)], None, None]
+    lines = spark.createDataFrame(
+        [(i, dt.datetime(2024, rng.randint(1, 3), 1), rng.choice(["OPEN", "DONE", None]), *[rng.choice(["1", "2", None]) for _ in FACT_INPUTS])
+         for i in ids], f"order_item_id long, extracted_at timestamp_ntz, order_status string, {', '.join(f'{c} string' for c in FACT_INPUTS)}").checkpoint()
+    got, want = latest_lines(lines, min_rows=0), latest_deliveries(lines, columns=FACT_INPUTS)
+    assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect())) and got.count() == 301
+    # Lines delivered once come from the input by a join alone.
+    plan = got._jdf.queryExecution().optimizedPlan()
+    assert "Aggregate" not in plan.children().apply(0).toString()
